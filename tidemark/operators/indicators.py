@@ -13,15 +13,17 @@ from pyspark.sql import Window
 
 from tidemark.functions.numeric import safe_div
 
-BY_TICKER = Window.partitionBy("ticker").orderBy("date")
+
+def by_ticker():
+    return Window.partitionBy("ticker").orderBy("date")
 
 
 def _last(n: int):
-    return BY_TICKER.rowsBetween(1 - n, Window.currentRow)
+    return by_ticker().rowsBetween(1 - n, Window.currentRow)
 
 
 def _previous(n: int):
-    return BY_TICKER.rowsBetween(-n, -1)
+    return by_ticker().rowsBetween(-n, -1)
 
 
 def sma(n: int, col: str = "close") -> Column:
@@ -48,7 +50,7 @@ def channel_low(n: int) -> Column:
 
 
 def lagged_close(n: int) -> Column:
-    return F.lag("close", n).over(BY_TICKER)
+    return F.lag("close", n).over(by_ticker())
 
 
 def momentum(n: int) -> Column:

@@ -1,8 +1,8 @@
 """Reference SQL statements (DuckDB dialect) that state what some jobs return.
 
 Each statement reads the delivered tables under their own names.  The
-statements are kept in ``sql/`` beside the jobs; ``{market_base}`` stands for
-the shared definitions of clean bars, universes and resolved requests.
+statements are kept in ``sql/`` beside the jobs; ``{name_base}`` markers stand for
+shared definitions kept in ``sql/name_base.sql``.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """Complete SQL text of the reference statement ``name``."""
     text = _read(name)
-    if "{market_base}" in text:
-        base = "\n".join(l for l in _read("market_base").splitlines() if not l.startswith("--"))
-        text = text.replace("{market_base}", base)
+    for base_name in ("market_base", "experiments_base", "vision_base", "learning_base"):
+        marker = "{" + base_name + "}"
+        if marker in text:
+            base = "\n".join(l for l in _read(base_name).splitlines() if not l.startswith("--"))
+            text = text.replace(marker, base)
     return text
 
 

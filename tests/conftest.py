@@ -11,18 +11,16 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from pyspark.sql import SparkSession
 
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="tidemark-tests-")
     builder = (SparkSession.builder.master("local[8]")
+               .config("spark.checkpoint.dir", folder)
                .appName("tidemark-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        import tempfile
-        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -357,3 +357,15 @@ def ma_window_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return (summ.join(specs.select("bt_id", "portfolio_id", "short_window", "long_window"), "bt_id")
             .select("portfolio_id", "short_window", "long_window", "total_return", "sharpe_ratio",
                     "max_drawdown", F.rank().over(w).cast("int").alias("rank")))
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def return_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators import sketches
+    return sketches.return_quantiles(clean_bars(spark, source_dir))
+
+
+def active_tickers_per_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.operators import sketches
+    return sketches.active_tickers_per_month(clean_bars(spark, source_dir))

@@ -115,3 +115,8 @@ def detector_run_comparison(spark, source_dir):
             .select("run_id", "map50", "logged_map50",
                     (F.col("map50") - F.col("logged_map50")).alias("gap_map50"),
                     "precision", "logged_precision", "recall", "logged_recall"))
+
+
+def box_size_quantiles_approx(spark, source_dir):
+    from tidemark.operators import sketches
+    return sketches.box_area_quantiles(V.parsed_boxes(_labels(spark, source_dir)))

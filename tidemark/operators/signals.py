@@ -100,3 +100,22 @@ def backtest_signals(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> Dat
     qty = F.when(sig["action"] == "BUY", legs["order_size"]).otherwise(F.lit(0.0))
     return joined.select(legs["bt_id"], legs["ticker"], sig["date"], sig["close"],
                          sig["action"], qty.alias("quantity"))
+
+
+def ticker_crossover_signals(clean: DataFrame, short: int = 20, long: int = 30,
+                             order_size: float = 10_000.0) -> DataFrame:
+    """Crossover orders per ticker over its own clean bars, independent of portfolios.
+
+    (ticker, date, action, quantity): BUY of ``order_size`` when the short
+    mean moves above the long mean, SELL when below, only on a change of side.
+    """
+    from tidemark.operators.indicators import sma
+
+    side = _crossover_side(sma(short), sma(long))
+    labelled = (clean.select("ticker", "date", "close").select("ticker", "date", side.alias("action"))
+                .filter(F.col("action").isNotNull()))
+    w = Window.partitionBy("ticker").orderBy("date")
+    changed = ~F.col("action").eqNullSafe(F.lag("action").over(w))
+    qty = F.when(F.col("action") == "BUY", F.lit(float(order_size))).otherwise(F.lit(0.0))
+    return (labelled.withColumn("_emit", changed).filter("_emit")
+            .select("ticker", "date", "action", qty.alias("quantity")))

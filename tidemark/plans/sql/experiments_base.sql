@@ -2,9 +2,9 @@
 -- metric records, latest metric values and last-wins parameter maps.
 rec AS (
   SELECT run_id, key, step, value, logged_at FROM (
-    SELECT run_id, key, step, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, logged_at,
+    SELECT run_id, key, step, CASE WHEN (isnan(value) OR CAST(value AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE value END AS value, logged_at,
            row_number() OVER (PARTITION BY run_id, key, step
-                              ORDER BY logged_at DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST) AS rn
+                              ORDER BY logged_at DESC, CASE WHEN (isnan(value) OR CAST(value AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE value END DESC NULLS LAST) AS rn
     FROM metric_log) t
   WHERE rn = 1
 ),

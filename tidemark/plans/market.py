@@ -369,3 +369,24 @@ def return_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 def active_tickers_per_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     from tidemark.operators import sketches
     return sketches.active_tickers_per_month(clean_bars(spark, source_dir))
+
+
+# ---------------------------------------------------------------- user strategy code
+
+
+def custom_strategy_signals(spark: SparkSession, source_dir: str, strategies=None) -> DataFrame:
+    """Signals of user strategy code for every request leg, failures kept as error rows.
+
+    Every request with a known or unknown strategy name is run against the
+    registered code; ``strategies`` maps names to pandas functions and
+    defaults to the strategy code shipped with the library.  Requests whose
+    strategy has no code get an error row per ticker, and the others go on.
+    """
+    from tidemark.operators import custom as C
+
+    resolved = resolved_strategy_params(spark, source_dir)
+    m = market(spark, source_dir)
+    legs = (resolved.filter(F.col("status").isin("ok", "unknown_strategy"))
+            .join(m.univ.select("portfolio_id", "ticker"), "portfolio_id")
+            .select("request_id", *C.STRATEGY_KEY, "ticker"))
+    return C.run_strategies(legs, m.clean, strategies or C.USER_STRATEGIES)

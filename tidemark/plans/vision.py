@@ -120,3 +120,15 @@ def detector_run_comparison(spark, source_dir):
 def box_size_quantiles_approx(spark, source_dir):
     from tidemark.operators import sketches
     return sketches.box_area_quantiles(V.parsed_boxes(_labels(spark, source_dir)))
+
+
+def batch_detect(spark, source_dir, detector=None):
+    """Every image file through a detector, one row per box or one error row per failed image.
+
+    ``detector`` is a function of an image row (path, height, width) to boxes;
+    the default is the library's centre-prior baseline.
+    """
+    from tidemark.operators import custom as C
+
+    images = V.image_index(_images(spark, source_dir)).filter("is_image")
+    return C.run_detector(images, detector or C.center_prior_detector, ["path", "height", "width"])

@@ -171,6 +171,10 @@ def _train_partition(trials: list[tuple[int, float, float, np.ndarray]], d: int,
                     vel = mom * vel + grad
                     flat = flat - lr * vel
             merged = np.concatenate([flat, vel]) * n
+            if not (np.isfinite(merged).all() and np.isfinite(loss_sum)):
+                # Arrow turns NaN into null, so a diverged state is flagged by an infinite loss
+                loss_sum = math.inf
+                merged = np.zeros_like(merged)
             for c in range(0, len(merged), CHUNK):
                 out.append((trial_id, c // CHUNK, n, loss_sum if c == 0 else 0.0,
                             merged[c:c + CHUNK].tolist()))
@@ -211,7 +215,7 @@ def _average(spark_rows: DataFrame) -> dict[int, tuple[int, float, np.ndarray]]:
         t["chunks"][r["chunk"]] = np.asarray(r["w"], dtype=np.float64)
         if r["chunk"] == 0:
             t["n"] = r["n"]
-            t["loss"] = r["loss_sum"]
+            t["loss"] = math.nan if r["loss_sum"] is None else r["loss_sum"]
     out = {}
     for trial_id, t in acc.items():
         flat = np.concatenate([t["chunks"][k] for k in sorted(t["chunks"])])
@@ -269,7 +273,7 @@ def train(train_rows: DataFrame, val_rows: DataFrame, d: int, settings: list[tup
             h["val_loss"] = val
             h["train_rmse"] = math.sqrt(h["train_loss"]) if math.isfinite(h["train_loss"]) and h["train_loss"] >= 0 else math.nan
             h["val_rmse"] = math.sqrt(val) if math.isfinite(val) and val >= 0 else math.nan
-            if not (math.isfinite(val) and math.isfinite(h["train_loss"])):
+            if not (math.isfinite(val) and math.isfinite(h["train_loss"]) and np.isfinite(t.params).all()):
                 t.failed = True
                 continue
             if val < t.best_val:

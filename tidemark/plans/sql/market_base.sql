@@ -9,7 +9,7 @@ classified AS (
     CASE WHEN sym IS NULL THEN 'missing_ticker'
          WHEN date IS NULL THEN 'missing_date'
          WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
-              OR isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume) THEN 'missing_field'
+              OR (isnan(open) OR CAST(open AS VARCHAR) IN ('nan', '-nan')) OR (isnan(high) OR CAST(high AS VARCHAR) IN ('nan', '-nan')) OR (isnan(low) OR CAST(low AS VARCHAR) IN ('nan', '-nan')) OR (isnan(close) OR CAST(close AS VARCHAR) IN ('nan', '-nan')) OR (isnan(volume) OR CAST(volume AS VARCHAR) IN ('nan', '-nan')) THEN 'missing_field'
          WHEN NOT close > 0 THEN 'non_positive_close' END AS invalid
   FROM raw_bars
 ),

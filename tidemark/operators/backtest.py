@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import session as SESSION
 from tidemark.functions.numeric import round2
 from tidemark.operators import ledger as L
 from tidemark.operators import performance as P
@@ -40,7 +42,9 @@ class Market:
         members = U.portfolio_members(portfolios, clean)
         univ = U.universe(members)
         calendar = U.portfolio_calendar(univ, clean)
-        asof = U.asof_closes(univ, calendar, clean)
+        # the as-of grid feeds every strategy curve and every benchmark curve:
+        # write it once to the shared folder instead of rebuilding it per use
+        asof = SESSION.materialize(clean.sparkSession, U.asof_closes(univ, calendar, clean), "asof_closes")
         return cls(clean, members, univ, calendar, asof)
 
 
@@ -58,7 +62,9 @@ def run(market: Market, specs: DataFrame) -> Backtests:
     """Signals, ledger, equity curve and benchmark of every spec."""
     specs = specs.join(market.univ.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
     signals = S.backtest_signals(specs, market.univ, market.clean)
-    ledger = L.trade_ledger(signals, specs, market.univ)
+    # the ledger is the one Python stage; it is read by the curve, the failure
+    # list and the trade counts, so it is settled once and checkpointed
+    ledger = SESSION.materialize(specs.sparkSession, L.trade_ledger(signals, specs, market.univ), "trade_ledger")
     ok = L.ledger_ok(ledger)
     curve = V.equity_curve(specs, ok, market.calendar, market.asof)
     bench = specs.select("portfolio_id", "initial_cash").distinct()

@@ -57,7 +57,10 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     lengths = _lengths(specs)
     needs = (specs.join(univ.select("portfolio_id", "ticker"), "portfolio_id")
              .select(*SIGNAL_KEY, "ticker").distinct())
-    ind = indicator_table(clean, sma_n=lengths["sma"], std_n=lengths["std"],
+    # indicators only for tickers some backtest holds: the semi-join runs before
+    # the windows, so unheld tickers are never sorted or framed
+    held = clean.join(needs.select("ticker").distinct(), "ticker", "left_semi")
+    ind = indicator_table(held, sma_n=lengths["sma"], std_n=lengths["std"],
                           channel_n=lengths["chan"], lag_n=lengths["lag"])
     rows = needs.join(ind, "ticker")
     strat = F.col("strategy")

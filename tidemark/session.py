@@ -128,3 +128,15 @@ def code_tag() -> str:
                         h.update(fh.read())
         _CODE_TAG = h.hexdigest()[:10]
     return _CODE_TAG
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows a
+    single time (a checkpoint of an unpersisted frame computes them twice),
+    and keeps them as compressed, column-pruned parquet for every later reader.
+    """
+    path = staging_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _KV = T.ArrayType(T.StructType([
@@ -124,3 +125,24 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one delivered table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+
+
+def read_feature_csv(spark: SparkSession, path: str, name: str = "wine_samples") -> DataFrame:
+    """Read a ';'-separated feature table with a header, typed by its declared schema.
+
+    Columns are matched by name, so a file with its columns in another order
+    (or without the id column) still reads correctly; a missing feature column
+    is an error rather than a silent null.
+    """
+    schema = SCHEMAS[name]
+    raw = spark.read.option("header", True).option("sep", ";").csv(path)
+    missing = [f.name for f in schema.fields[1:] if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"feature CSV at {path} lacks columns {missing}")
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in raw.columns]
+    return raw.select(*cols)
+
+
+def write_feature_csv(df: DataFrame, path: str) -> None:
+    """Write a feature table as ';'-separated CSV with a header, one file per partition."""
+    df.write.option("header", True).option("sep", ";").csv(path)

@@ -92,7 +92,11 @@ def trade_ledger(signals: DataFrame, specs: DataFrame, univ: DataFrame) -> DataF
               .join(univ.select("portfolio_id", "ticker", "ticker_rank"), ["portfolio_id", "ticker"])
               .select("bt_id", "date", "ticker", "ticker_rank", "action", "close", "quantity",
                       "initial_cash", "position_cap"))
-    return orders.groupBy("bt_id").applyInPandas(_settle_group, LEDGER_SCHEMA)
+    # settlement is Python work per backtest; an explicit width keeps adaptive
+    # coalescing from packing the (small) signal rows of every backtest into
+    # a few tasks, and the grouping reuses this partitioning
+    width = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return orders.repartition(width, "bt_id").groupBy("bt_id").applyInPandas(_settle_group, LEDGER_SCHEMA)
 
 
 def ledger_ok(ledger: DataFrame) -> DataFrame:

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemark.operators.indicators import indicator_table, pick
+from tidemark.operators.joins import keep_keys
 
 SIGNAL_KEY = ["strategy", "short_window", "long_window", "lookback", "threshold"]
 TIE_RTOL = 1e-12
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The session's shuffle partition count, for shuffles whose output grows after them."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lengths(specs: DataFrame) -> dict[str, list[int]]:
     """Distinct window lengths per indicator kind.
 
@@ -58,11 +64,20 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     needs = (specs.join(univ.select("portfolio_id", "ticker"), "portfolio_id")
              .select(*SIGNAL_KEY, "ticker").distinct())
     # indicators only for tickers some backtest holds: the semi-join runs before
-    # the windows, so unheld tickers are never sorted or framed
-    held = clean.join(needs.select("ticker").distinct(), "ticker", "left_semi")
+    # the windows, so unheld tickers are never sorted or framed.  The explicit
+    # partition count keeps the ticker shuffle at full width: the rows fan out
+    # by parameter set after it, so sizing it by its input (as adaptive
+    # coalescing does) would put every expanded row into a handful of tasks.
+    # The indicator windows, the expansion and the crossover window all reuse
+    # this one partitioning.
+    held = keep_keys(clean.repartition(shuffle_width(clean), "ticker"), needs, "ticker")
     ind = indicator_table(held, sma_n=lengths["sma"], std_n=lengths["std"],
                           channel_n=lengths["chan"], lag_n=lengths["lag"])
-    rows = needs.join(ind, "ticker")
+    # the (parameter set, ticker) table is the build side, whatever the size
+    # estimates say: the bars stream through in their ticker partitioning and
+    # fan out there, instead of fanning out inside the partitions of the
+    # small side
+    rows = ind.join(needs.hint("shuffle_hash"), "ticker")
     strat = F.col("strategy")
 
     s = pick(F.col("short_window"), "sma", lengths["sma"])
@@ -87,22 +102,25 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     )
     labelled = rows.select(*SIGNAL_KEY, "ticker", "date", "close", action.alias("action")) \
                    .filter(F.col("action").isNotNull())
-    # crossover: emit only when the side differs from the ticker's previous side
+    # crossover: emit only when the side differs from the ticker's previous
+    # side; the other strategies emit every labelled row and need no window
     w = Window.partitionBy(*SIGNAL_KEY, "ticker").orderBy("date")
-    prev_side = F.lag("action").over(w)
-    changed = (F.col("strategy") != "ma_crossover") | ~F.col("action").eqNullSafe(prev_side)
-    return labelled.withColumn("_emit", changed).filter("_emit").drop("_emit")
+    cross = labelled.filter(F.col("strategy") == "ma_crossover")
+    changed = ~F.col("action").eqNullSafe(F.lag("action").over(w))
+    cross = cross.withColumn("_emit", changed).filter("_emit").drop("_emit")
+    return cross.unionByName(labelled.filter(F.col("strategy") != "ma_crossover"))
 
 
 def backtest_signals(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFrame:
     """Signals per backtest: (bt_id, ticker, date, close, action, quantity)."""
-    sig = signal_rows(specs, univ, clean)
-    legs = specs.join(univ.select("portfolio_id", "ticker"), "portfolio_id")
-    cond = [legs[k].eqNullSafe(sig[k]) for k in SIGNAL_KEY] + [legs["ticker"] == sig["ticker"]]
+    sig = signal_rows(specs, univ, clean).alias("sig")
+    legs = specs.join(univ.select("portfolio_id", "ticker"), "portfolio_id").alias("leg")
+    cond = ([F.col(f"leg.{k}").eqNullSafe(F.col(f"sig.{k}")) for k in SIGNAL_KEY]
+            + [F.col("leg.ticker") == F.col("sig.ticker")])
     joined = legs.join(sig, cond)
-    qty = F.when(sig["action"] == "BUY", legs["order_size"]).otherwise(F.lit(0.0))
-    return joined.select(legs["bt_id"], legs["ticker"], sig["date"], sig["close"],
-                         sig["action"], qty.alias("quantity"))
+    qty = F.when(F.col("sig.action") == "BUY", F.col("leg.order_size")).otherwise(F.lit(0.0))
+    return joined.select(F.col("leg.bt_id"), F.col("leg.ticker"), F.col("sig.date"), F.col("sig.close"),
+                         F.col("sig.action"), qty.alias("quantity"))
 
 
 def ticker_crossover_signals(clean: DataFrame, short: int = 20, long: int = 30,

@@ -103,12 +103,12 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     labelled = rows.select(*SIGNAL_KEY, "ticker", "date", "close", action.alias("action")) \
                    .filter(F.col("action").isNotNull())
     # crossover: emit only when the side differs from the ticker's previous
-    # side; the other strategies emit every labelled row and need no window
+    # side.  One window serves all rows (a union of a windowed and a plain
+    # branch would compute the indicator windows twice).
     w = Window.partitionBy(*SIGNAL_KEY, "ticker").orderBy("date")
-    cross = labelled.filter(F.col("strategy") == "ma_crossover")
-    changed = ~F.col("action").eqNullSafe(F.lag("action").over(w))
-    cross = cross.withColumn("_emit", changed).filter("_emit").drop("_emit")
-    return cross.unionByName(labelled.filter(F.col("strategy") != "ma_crossover"))
+    prev_side = F.lag("action").over(w)
+    changed = (F.col("strategy") != "ma_crossover") | ~F.col("action").eqNullSafe(prev_side)
+    return labelled.withColumn("_emit", changed).filter("_emit").drop("_emit")
 
 
 def backtest_signals(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFrame:

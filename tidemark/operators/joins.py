@@ -22,3 +22,18 @@ def keep_keys(big: DataFrame, keys: DataFrame, on: list[str] | str,
     if distinct_keys.count() <= max_broadcast_rows:
         return big.join(F.broadcast(distinct_keys), on, "left_semi")
     return big.join(distinct_keys, on, "left_semi")
+
+
+def fan_out(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "inner",
+            max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Join a small table whose rows multiply the rows of ``big`` (spec x grid).
+
+    The output is many times larger than either input, so it has to be made
+    inside the partitions of ``big``: a plan that broadcasts ``big`` and
+    streams the small side would build every output row in the few tasks of
+    the small side.  The small side is counted and broadcast within the bound;
+    beyond it, it is the build side of a shuffled hash join.
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small.hint("shuffle_hash"), on, how)

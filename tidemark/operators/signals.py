@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemark.operators.indicators import indicator_table, pick
-from tidemark.operators.joins import keep_keys
+from tidemark.operators.joins import fan_out, keep_keys
 
 SIGNAL_KEY = ["strategy", "short_window", "long_window", "lookback", "threshold"]
 TIE_RTOL = 1e-12
@@ -70,14 +70,11 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     # coalescing does) would put every expanded row into a handful of tasks.
     # The indicator windows, the expansion and the crossover window all reuse
     # this one partitioning.
-    held = keep_keys(clean.repartition(shuffle_width(clean), "ticker"), needs, "ticker")
+    held = keep_keys(clean, needs, "ticker").repartition(shuffle_width(clean), "ticker")
     ind = indicator_table(held, sma_n=lengths["sma"], std_n=lengths["std"],
                           channel_n=lengths["chan"], lag_n=lengths["lag"])
-    # the (parameter set, ticker) table is the build side, whatever the size
-    # estimates say: the bars stream through in their ticker partitioning and
-    # fan out there, instead of fanning out inside the partitions of the
-    # small side
-    rows = ind.join(needs.hint("shuffle_hash"), "ticker")
+    # the bars stream through in their ticker partitioning and fan out there
+    rows = fan_out(ind, needs, "ticker")
     strat = F.col("strategy")
 
     s = pick(F.col("short_window"), "sma", lengths["sma"])

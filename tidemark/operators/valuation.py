@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemark.functions.numeric import floor_div
+from tidemark.operators.joins import fan_out
 
 
 def equity_curve(specs: DataFrame, ledger: DataFrame, calendar: DataFrame, asof: DataFrame) -> DataFrame:
     """(bt_id, date, cash, portfolio_value) for every calendar date of each backtest."""
-    grid = specs.select("bt_id", "portfolio_id").join(asof, "portfolio_id")
+    grid = fan_out(asof, specs.select("bt_id", "portfolio_id"), "portfolio_id")
     pos = (ledger.groupBy("bt_id", "ticker", "date")
            .agg(F.max_by("position_after", "seq").alias("_pos")))
     w_t = (Window.partitionBy("bt_id", "ticker").orderBy("date")
@@ -29,7 +30,7 @@ def equity_curve(specs: DataFrame, ledger: DataFrame, calendar: DataFrame, asof:
     cash_day = ledger.groupBy("bt_id", "date").agg(F.max_by("cash_after", "seq").alias("_cash"))
     w_c = (Window.partitionBy("bt_id").orderBy("date")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    days = (specs.select("bt_id", "portfolio_id", "initial_cash").join(calendar, "portfolio_id")
+    days = (fan_out(calendar, specs.select("bt_id", "portfolio_id", "initial_cash"), "portfolio_id")
             .join(cash_day, ["bt_id", "date"], "left")
             .withColumn("cash", F.coalesce(F.last("_cash", ignorenulls=True).over(w_c), F.col("initial_cash"))))
     return (days.join(held, ["bt_id", "date"])
@@ -69,7 +70,7 @@ def buy_and_hold_curve(bench: DataFrame, bh_trades: DataFrame, asof: DataFrame)
     left = (bh_trades.groupBy("portfolio_id", "initial_cash")
             .agg(F.min("cash_after").alias("_left")))
     holdings = bh_trades.select("portfolio_id", "initial_cash", "ticker", "shares")
-    per_day = (bench.join(asof, "portfolio_id")
+    per_day = (fan_out(asof, bench.select("portfolio_id", "initial_cash"), "portfolio_id")
                .join(holdings, ["portfolio_id", "initial_cash", "ticker"], "left")
                .groupBy("portfolio_id", "initial_cash", "date")
                .agg(F.sum(F.coalesce(F.col("shares") * F.col("close"), F.lit(0.0))).alias("_hold")))

@@ -6,7 +6,7 @@ from tidemark.operators import joins
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _frames(spark):
@@ -31,6 +31,6 @@ def test_fan_out_matches_plain_join_within_and_beyond_the_bound(spark):
 def test_keep_keys_matches_semi_join_within_and_beyond_the_bound(spark):
     big, small = _frames(spark)
     want = _rows(big.join(small, "k", "left_semi"))
-    assert want == [("A", 1), ("A", 2), ("A", 2), ("B", 3)]
+    assert want == sorted([("A", 1), ("A", 2), ("A", 2), ("B", 3)], key=repr)
     assert _rows(joins.keep_keys(big, small, "k")) == want
     assert _rows(joins.keep_keys(big, small, "k", max_broadcast_rows=0)) == want

@@ -64,20 +64,44 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def _file_stats(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every file at or under ``path``.
+
+    Goes through the Hadoop file system of the path's scheme, so local folders,
+    HDFS and object stores are fingerprinted alike; a missing path gives [].
+    """
+    fs, jpath = _jvm_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def source_tag(*paths: str) -> str:
     """Short stable tag of input files: path, size and modification time.
 
     Tables derived from a source are stored under this tag, so a changed
     delivery gets a fresh table and an unchanged one reuses the published one.
     """
+    spark = SparkSession.getActiveSession()
     h = hashlib.sha1()
     for p in paths:
-        h.update(os.path.abspath(p).encode())
-        try:
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
+        if spark is not None:
+            fs, jpath = _jvm_fs(spark, p)
+            h.update(fs.makeQualified(jpath).toString().encode())
+            for name, length, mtime in _file_stats(spark, p):
+                h.update(f"{name}:{length}:{mtime}".encode())
+        else:
+            h.update(os.path.abspath(p).encode())
+            try:
+                st = os.stat(p)
+                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+            except OSError:
+                pass
     return h.hexdigest()[:16]
 
 

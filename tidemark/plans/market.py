@@ -19,6 +19,7 @@ from tidemark.operators import backtest as B
 from tidemark.operators import bars as BARS
 from tidemark.operators import catalog as CAT
 from tidemark.operators import indicators as IND
+from tidemark.operators import ledger as L
 from tidemark.operators import performance as P
 from tidemark.operators import universe as U
 from tidemark.sources import prices as PRICES
@@ -154,7 +155,7 @@ def breakout_signals(spark, source_dir):
 
 def trade_ledger(spark, source_dir):
     bt = request_backtests(spark, source_dir)
-    return (bt.ledger.filter(F.col("error").isNull())
+    return (L.ledger_ok(bt.ledger)
             .select(F.col("bt_id").alias("request_id"), "seq", "date", "ticker", "action",
                     "price", "shares", "cash_after"))
 
@@ -279,7 +280,7 @@ def backtest_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
     metrics = ["total_return", "annualized_return", "max_drawdown", "sharpe_ratio"]
     curve = (bt.curve.groupBy("bt_id").agg(F.array_sort(F.collect_list(F.struct(
         F.date_format("date", "yyyy-MM-dd").alias("date"), "portfolio_value", "cash"))).alias("equity_curve")))
-    trades = (bt.ledger.filter(F.col("error").isNull()).groupBy("bt_id").agg(
+    trades = (L.ledger_ok(bt.ledger).groupBy("bt_id").agg(
         F.array_sort(F.collect_list(F.struct(
             "seq", F.date_format("date", "yyyy-MM-dd").alias("date"), "ticker", "action",
             "price", "shares", "cash_after"))).alias("_trades")))

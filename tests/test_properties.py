@@ -95,3 +95,15 @@ def test_a_backtest_alone_equals_it_in_a_batch(spark, sf001):
         for col in ["total_return", "annualized_return", "max_drawdown", "sharpe_ratio",
                     "benchmark_return", "outperformance", "trades"]:
             assert row[col] == batch.loc[rid, col], (rid, col)
+
+
+def test_clean_and_rejected_bars_account_for_every_raw_row(spark, sf001, odd):
+    for source in (sf001, odd):
+        raw = spark.read.parquet(f"{source}/bars.parquet").count()
+        clean = market.ingest_price_bars(spark, source)
+        rejected = market.price_bar_rejects(spark, source)
+        assert clean.count() + rejected.count() == raw
+        # one clean bar per (ticker, date), with a usable key
+        dupes = clean.groupBy("ticker", "date").count().filter("count > 1").count()
+        assert dupes == 0
+        assert clean.filter(F.col("ticker").isNull() | (F.col("ticker") == "") | F.col("date").isNull()).count() == 0

@@ -34,6 +34,10 @@ def exact_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column | s
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count("*").alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    return (local.join(offsets, ["_pid", *group_cols])
+    # null-safe on the group keys: a null group is a group too, and its rows stay
+    l, o = local.alias("_l"), offsets.alias("_o")
+    cond = [F.col("_l._pid") == F.col("_o._pid")] + [F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group_cols]
+    return (l.join(o, cond)
+            .select("_l.*", F.col("_o._offset").alias("_offset"))
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))

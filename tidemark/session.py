@@ -160,7 +160,10 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the rows a
     single time (a checkpoint of an unpersisted frame computes them twice),
     and keeps them as compressed, column-pruned parquet for every later reader.
+    The folder is removed when the application ends.
     """
     path = staging_dir(spark, name)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    fs, jpath = _jvm_fs(spark, path)
+    fs.deleteOnExit(jpath)
+    return spark.read.schema(df.schema).parquet(path)

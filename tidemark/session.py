@@ -113,6 +113,15 @@ def staging_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/_staging/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared root that is removed when the application ends."""
+    path = staging_dir(spark, name)
+    fs, jpath = _jvm_fs(spark, path)
+    fs.mkdirs(jpath)
+    fs.deleteOnExit(jpath)
+    return path
+
+
 def publish_once(spark: SparkSession, df: DataFrame, name: str, tag: str,
                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table ``name``/``tag`` unless it is already published.

@@ -31,10 +31,10 @@ SPACE = "▁"
 N_BEST = 4
 #: Stands for a SPACE character of the text itself, which only byte pieces can encode.
 _OWN_MARK = 0x110000
-_CHUNK = 20_000
+_CHUNK = 10_000
 #: Words whose cuts a worker keeps for later texts.
-_REMEMBERED = 1_000_000
-_SLICE_BYTES = 16 << 20
+_REMEMBERED = 250_000
+_SLICE_BYTES = 2 << 20
 _BREAKS = np.isin(np.arange(256), [0x20, 0x0A])
 
 
@@ -240,7 +240,7 @@ def n_best(model: PieceModel, word: str, n: int) -> list[tuple[float, list[int]]
         for k, piece, score in ends[j]:
             heapq.heappush(queue, (-(forward[j - k] + score + behind), arrived, j - k, score + behind, (k, piece, pieces)))
             arrived += 1
-    if len(model.known) > 200_000:
+    if len(model.known) > 20_000:
         model.known.clear()
     model.known[word, n] = found
     return found

@@ -26,8 +26,8 @@ from tidemark.session import materialize, scratch_dir
 
 #: Key of rows without one; they are stored first and can't be looked up.
 NO_KEY = -(1 << 63)
-_REMEMBERED = 1_000_000
-_SLICE_BYTES = 12 << 20
+#: Parts whose ids a worker keeps for later texts.
+_REMEMBERED = 400_000
 
 _KIND = np.full(256, 3, np.uint8)                      # beyond ASCII
 _KIND[:128] = 5                                        # punctuation and controls
@@ -133,7 +133,7 @@ def _write(folder: str, sent, end_id: int, kind: str):
         with store.open_output_stream(f"{root}/{shard:06d}.ids") as payload:
             for batch in batches:
                 keys.append(batch.column(0).to_numpy())
-                for _, _, texts in column_slices(batch.column(1), _SLICE_BYTES):
+                for _, _, texts in column_slices(batch.column(1)):
                     ids, size = encoder.encode(texts, end_id)
                     payload.write(ids.astype(kind).tobytes())
                     sizes.append(size)

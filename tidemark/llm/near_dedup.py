@@ -189,7 +189,7 @@ def _confirmed_links(documents: DataFrame, clusters: DataFrame, width: int, perc
         "part", F.pmod(F.xxhash64("doc_id"), F.greatest(F.col("n_parts"), F.lit(1))).cast("int"))
     work = members.select("doc_id", "text").join(
         placed.select("doc_id", "cluster", "band", "part").distinct().join(needs, ["cluster", "band", "part"]), "doc_id")
-    work = work.select("cluster", "pair", (F.col("band") * 1_000_000_000 + F.col("part")).cast("long").alias("part"), "doc_id", "text")
+    work = work.select("cluster", "pair", (F.col("band").cast("long") * 1_000_000_000 + F.col("part")).alias("part"), "doc_id", "text")
     found = (work.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
              .mapInArrow(_confirm(width, percent), "a long, b long"))
     return found.union(near)

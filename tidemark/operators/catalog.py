@@ -66,7 +66,7 @@ def resolve_params(requests: DataFrame) -> DataFrame:
     """Normalize the strategy name, fill defaults, check bounds and set ``status``."""
     strategy = F.lower(F.regexp_replace(F.col("strategy"), r"^\s+|\s+$", ""))
     df = requests.withColumn("strategy", strategy)
-    known = F.col("strategy").isin(STRATEGIES)
+    known = F.coalesce(F.col("strategy").isin(STRATEGIES), F.lit(False))
     cols = {}
     for name in ["short_window", "long_window", "lookback", "threshold", "order_size"]:
         cols[name] = F.when(known, _param(F.col("strategy"), name, F.col(name)))

@@ -47,7 +47,7 @@ def _signals_of_group(strategies: dict[str, StrategyFn]):
             return out
         except Exception as exc:  # the failing group becomes an error row
             row = {**head, "date": None, "action": None, "quantity": np.nan,
-                   "error": f"{type(exc).__name__}: {exc}"[:500]}
+                   "error": f"{type(exc).__name__}: {exc}"}
             return pd.DataFrame([row])
 
     return run
@@ -98,32 +98,24 @@ def momentum_code(bars: pd.DataFrame, p: dict) -> pd.DataFrame:
     return out
 
 
-def mean_reversion_code(bars: pd.DataFrame, p: dict) -> pd.DataFrame:
-    """Buy on a z-score below -threshold, sell above +threshold, hold otherwise."""
-    n = int(p["lookback"])
-    mean = bars["close"].rolling(n).mean()
-    std = bars["close"].rolling(n).std()
-    z = (bars["close"] - mean) / std.where(std != 0)
-    action = np.where(z < -p["threshold"], "BUY", np.where(z > p["threshold"], "SELL", "HOLD"))
-    return pd.DataFrame({"date": bars["date"], "action": action,
-                         "quantity": np.where(action == "BUY", p["order_size"], 0.0)})
+def volume_surge_code(bars: pd.DataFrame, p: dict) -> pd.DataFrame:
+    """Follow the close on days of unusual volume.
 
-
-def breakout_code(bars: pd.DataFrame, p: dict) -> pd.DataFrame:
-    """Buy above the previous n-day high, sell below the previous n-day low, hold otherwise."""
-    n = int(p["lookback"])
-    hi = bars["high"].rolling(n).max().shift(1)
-    lo = bars["low"].rolling(n).min().shift(1)
-    action = np.where(bars["close"] > hi, "BUY", np.where(bars["close"] < lo, "SELL", "HOLD"))
-    return pd.DataFrame({"date": bars["date"], "action": action,
-                         "quantity": np.where(action == "BUY", p["order_size"], 0.0)})
+    A day is unusual if its volume is over twice the median of the ``lookback``
+    days before; it buys if the close rose that day and sells if it fell.
+    """
+    usual = bars["volume"].rolling(int(p["lookback"] or 20)).median().shift(1)
+    days = bars.assign(move=np.sign(bars["close"].diff()))[bars["volume"] > 2 * usual]
+    days = days[days["move"] != 0].dropna(subset=["move"])
+    buys = days["move"] > 0
+    return pd.DataFrame({"date": days["date"], "action": buys.map({True: "BUY", False: "SELL"}),
+                         "quantity": buys * float(p["order_size"] or 1.0)})
 
 
 USER_STRATEGIES: dict[str, StrategyFn] = {
     "ma_crossover": ma_crossover_code,
     "momentum": momentum_code,
-    "mean_reversion": mean_reversion_code,
-    "breakout": breakout_code,
+    "volume_surge": volume_surge_code,
 }
 
 # ---------------------------------------------------------------- detectors
@@ -153,7 +145,7 @@ def run_detector(images: DataFrame, detector: DetectorFn, columns: list[str]) ->
                                      float(conf), None))
                 except Exception as exc:  # a bad image becomes an error row
                     rows.append((rec["path"], None, None, None, None, None, None, None,
-                                 f"{type(exc).__name__}: {exc}"[:500]))
+                                 f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=["image_path", "box_id", "class_id", "x_center", "y_center",
                                               "box_w", "box_h", "confidence", "error"]).astype(
                 {"box_id": "Int32", "class_id": "Int32"})

@@ -100,17 +100,20 @@ def image_label_pairs(images: DataFrame, label_files: DataFrame) -> DataFrame:
 
 
 def boxes_to_pixels(boxes: DataFrame, images: DataFrame) -> DataFrame:
-    """Integer pixel corners, truncated toward zero at both steps; nothing clipped."""
+    """Integer pixel corners, truncated toward zero at both steps; nothing clipped.
+
+    A corner beyond the range of an integer is null.
+    """
     img = (image_index(images).filter(F.col("is_image") & F.col("height").isNotNull())
            .select("dataset", "split", "stem", F.col("path").alias("image_path"), "height", "width"))
     j = boxes.join(img, ["dataset", "split", "stem"])
-    xc = (F.col("x_center") * F.col("width")).cast("int")
-    yc = (F.col("y_center") * F.col("height")).cast("int")
-    w = (F.col("box_w") * F.col("width")).cast("int")
-    h = (F.col("box_h") * F.col("height")).cast("int")
+    xc = (F.col("x_center") * F.col("width")).try_cast("int")
+    yc = (F.col("y_center") * F.col("height")).try_cast("int")
+    w = (F.col("box_w") * F.col("width")).try_cast("int")
+    h = (F.col("box_h") * F.col("height")).try_cast("int")
     return j.select("image_path", "line_no", "class_id",
-                    (xc - w / 2).cast("int").alias("x1"), (yc - h / 2).cast("int").alias("y1"),
-                    (xc + w / 2).cast("int").alias("x2"), (yc + h / 2).cast("int").alias("y2"))
+                    (xc - w / 2).try_cast("int").alias("x1"), (yc - h / 2).try_cast("int").alias("y1"),
+                    (xc + w / 2).try_cast("int").alias("x2"), (yc + h / 2).try_cast("int").alias("y2"))
 
 
 def sample_images(images: DataFrame, n: int = 6) -> DataFrame:

@@ -20,13 +20,13 @@ def _store_dir(spark: SparkSession, source_dir: str) -> str:
 def append_metric_records(spark: SparkSession, store: str, delivery: DataFrame, runs: DataFrame) -> None:
     """Append resolved records of a delivery to the store, partitioned by experiment.
 
-    Records already in the store (same key and same winning write) are not
+    Records already in the store (same key, time and value) are not
     appended again, so a restart or a replay of the delivery adds nothing.
     """
     fresh = E.with_experiment(E.resolve_metric_records(delivery), runs)
     if S.path_exists(spark, store):
         have = spark.read.schema(STORE_SCHEMA).parquet(store)
-        fresh = fresh.join(have, ["run_id", "key", "step", "logged_at"], "left_anti")
+        fresh = fresh.join(have, ["run_id", "key", "step", "logged_at", "value"], "left_anti")
     (fresh.select("run_id", "key", "step", "value", "logged_at", "experiment_id")
      .write.mode("append").partitionBy("experiment_id").parquet(store))
 

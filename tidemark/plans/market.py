@@ -230,12 +230,14 @@ def backtest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                           S.source_tag(table_path(source_dir, "bars"), table_path(source_dir, "portfolios"),
                                        table_path(source_dir, "backtest_requests")) + S.code_tag())
     if S.path_exists(spark, results):
-        done = spark.read.parquet(results).select("request_id")
+        # the declared type lets a folder be read that a stopped first write left empty
+        done = spark.read.schema("request_id long").parquet(results)
         todo = resolved.join(done, "request_id", "left_anti")
     else:
         todo = resolved
-    summarize_requests(spark, source_dir, todo).write.mode("append").parquet(results)
-    return (spark.read.parquet(results).join(resolved.select("request_id"), "request_id", "left_semi")
+    summary = summarize_requests(spark, source_dir, todo)
+    summary.write.mode("append").parquet(results)
+    return (spark.read.schema(summary.schema).parquet(results).join(resolved.select("request_id"), "request_id", "left_semi")
             .dropDuplicates(["request_id"]).select(*SUMMARY_COLUMNS))
 
 

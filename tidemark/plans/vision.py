@@ -67,7 +67,8 @@ def publish_dataset(spark: SparkSession, images: DataFrame, label_files: DataFra
             .select("image_path", "dataset", F.col("final_split").alias("split"), "stem", "label_path",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("boxes")))
     rows.write.partitionBy("dataset", "split").parquet(f"{out}/images")
-    published = spark.read.parquet(f"{out}/images")
+    # declared types keep names such as 007 as text
+    published = spark.read.schema(rows.schema).parquet(f"{out}/images")
     (boxes.join(published.select("label_path", "dataset", "split"), "label_path")
      .drop(boxes["dataset"]).drop(boxes["split"])
      .write.partitionBy("dataset", "split").parquet(f"{out}/labels"))

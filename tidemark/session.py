@@ -45,6 +45,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stream_location(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern to stream the table ``folder/table.parquet`` from, be it a file or a folder of them."""
+    path = f"{folder}/{table}.parquet"
+    fs, jpath = _jvm_fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path, "*.parquet"
+    return folder, f"{table}.parquet"
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move ``src`` to ``dst``; False if ``dst`` already exists."""
     fs, jsrc = _jvm_fs(spark, src)

@@ -143,12 +143,14 @@ def _store_for(spark: SparkSession, source_dir: str, name: str) -> BarStore:
 def stream_bar_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean bars kept current by the streaming ingest of the delivered bars."""
     store = _store_for(spark, source_dir, "bar_ingest")
-    run_bar_stream(spark, source_dir, store, pattern="bars.parquet")
+    source, pattern = S.stream_location(spark, source_dir, "bars")
+    run_bar_stream(spark, source, store, pattern=pattern)
     return store.read_clean(spark)
 
 
 def stream_crossover_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """20/30 crossover signals per ticker, kept current as bars stream in."""
     store = _store_for(spark, source_dir, "crossover")
-    run_bar_stream(spark, source_dir, store, with_signals=True, pattern="bars.parquet")
+    source, pattern = S.stream_location(spark, source_dir, "bars")
+    run_bar_stream(spark, source, store, with_signals=True, pattern=pattern)
     return store.read_signals(spark)

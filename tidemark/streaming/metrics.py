@@ -94,11 +94,13 @@ def _store_for(spark: SparkSession, source_dir: str, name: str) -> MetricStore:
 
 def stream_latest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store_for(spark, source_dir, "latest_metrics")
-    run_metric_stream(spark, source_dir, store, "latest", pattern="metric_log.parquet")
+    source, pattern = S.stream_location(spark, source_dir, "metric_log")
+    run_metric_stream(spark, source, store, "latest", pattern=pattern)
     return store.read_latest(spark)
 
 
 def stream_metric_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store_for(spark, source_dir, "metric_windows")
-    run_metric_stream(spark, source_dir, store, "windows", pattern="metric_log.parquet")
+    source, pattern = S.stream_location(spark, source_dir, "metric_log")
+    run_metric_stream(spark, source, store, "windows", pattern=pattern)
     return store.read_windows(spark)

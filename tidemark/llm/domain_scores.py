@@ -10,16 +10,18 @@ Counts cover the whole corpus. Documents are dealt into blocks. A block sends ea
 of its distinct n-grams once, with its counts, to the part of the hash space that
 owns it, and gets the total counts back in the same order. A frequent n-gram thus
 costs an entry per block, not per occurrence, and no task holds a whole model.
+Entries travel as compressed gaps between sorted hashes, about 5 bytes each.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column_slices, mix, split_words
+from tidemark.llm.text import column_slices, mix, sorted_distinct, split_words
 from tidemark.session import materialize
 
 #: Text of a block, and text for each part of the hash space.
@@ -27,40 +29,68 @@ BLOCK_BYTES = 16 << 20
 #: Weight of the bigram estimate; the rest falls to single words.
 BIGRAM_WEIGHT = 0.6
 
-_COUNTS = np.dtype([("all", "<u4"), ("target", "<u4")])
+#: Text whose words are held as arrays at a time.
+_SLICE_BYTES = 1 << 20
+#: N-grams are told apart by the upper 52 bits of their hashes.
+_SPARE_BITS = np.uint64(12)
+#: Lowest bit kept; set in pairs, clear in single words.
+_PAIR = np.uint64(1) << _SPARE_BITS
+_HIGH = ~(_PAIR - np.uint64(1))
 #: Stands before the first word of every text.
-_START = np.uint64(2)
+_START = _PAIR << np.uint64(1)
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word, of the word before it and of both, and the first word of each text.
-
-    Single words have even hashes, pairs odd ones.
-    """
+    """Hashes of each word, of the word before it and of both, and the first word of each text."""
     words = split_words(texts, lower=True)
-    h = words.hashes() & ~np.uint64(1)
+    h = words.hashes() & _HIGH & ~_PAIR
     before = np.concatenate([h[:0], [_START], h[:-1]])[:len(h)]
     before[words.first[:-1][words.counts > 0]] = _START
-    return h, before, mix(mix(before) + h) | np.uint64(1), words.first
+    return h, before, mix(mix(before) + h) & _HIGH | _PAIR, words.first
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress integers that are mostly small: all their lowest bytes first, then the next ones."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8")[:, 0]
+
 
+def _places(own: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where n-grams stand among a block's; looked up in order, which spares the processor's cache."""
+    order = np.argsort(grams)
+    out = np.empty(len(grams), np.int64)
+    out[order] = np.searchsorted(own, grams[order])
+    return out
 
-def _distinct(texts: pa.ChunkedArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-grams of a block, and their counts in all and in the chosen texts."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros((0, 2))]
-    for a, b, some in column_slices(texts):
+
+def _distinct(texts: pa.ChunkedArray) -> np.ndarray:
+    """Sorted distinct n-grams of a block."""
+    own = np.array([_START])
+    held: list[np.ndarray] = []
+    for _, _, some in column_slices(texts, _SLICE_BYTES):
+        h, _, pairs, _ = _grams(some)
+        held += [sorted_distinct(h), sorted_distinct(pairs)]
+    return sorted_distinct(np.concatenate([own, *held]))
+
+
+def _count(texts: pa.ChunkedArray, chosen: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each n-gram of a block occurs in all and in the chosen texts."""
+    total, target = np.zeros(len(own), np.uint32), np.zeros(len(own), np.uint32)
+    for a, b, some in column_slices(texts, _SLICE_BYTES):
         h, _, pairs, first = _grams(some)
         size = np.diff(first)
-        weight = np.repeat(chosen[a:b].astype(float), size)
-        starts = np.array([(size > 0).sum(), (chosen[a:b] & (size > 0)).sum()], float)
-        for grams in (h, pairs):
-            own, at = np.unique(grams, return_inverse=True)
-            keys.append(own)
-            counts.append(np.stack([np.bincount(at, minlength=len(own)), np.bincount(at, weight, len(own))], 1))
-        keys.append(np.array([_START]))
-        counts.append(starts[None])
-    own, at = np.unique(np.concatenate(keys), return_inverse=True)
-    both = np.concatenate(counts)
-    return own, np.stack([np.bincount(at, both[:, k], len(own)) for k in (0, 1)], 1)
+        inside = np.repeat(chosen[a:b], size)
+        starts = np.full((size > 0).sum(), _START), np.full((chosen[a:b] & (size > 0)).sum(), _START)
+        for counts, grams in ((total, (h, pairs, starts[0])), (target, (h[inside], pairs[inside], starts[1]))):
+            for some_grams in grams:
+                found, times = np.unique(some_grams, return_counts=True)
+                counts[np.searchsorted(own, found)] += times.astype(np.uint32)
+    return total, target
 
 
 def _bounds(own: np.ndarray, parts: int) -> np.ndarray:
@@ -68,47 +98,39 @@ def _bounds(own: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(own, np.array([(i << 64) // parts for i in range(parts)], np.uint64)), len(own))
 
 
-def _short(grams: np.ndarray) -> bytes:
-    """The low 6 bytes of each hash; the part that they go to tells the highest bits."""
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
 def _ask(parts: int):
     def run(rows: pa.Table, chosen: pa.Table) -> pa.Table:
-        if not rows.num_rows:
-            return pa.table({"part": pa.array([], pa.int32()), "block": pa.array([], pa.int32()),
-                             "grams": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
-        own, counts = _distinct(rows["text"], np.isin(rows["doc_id"].to_numpy(), chosen["doc_id"].to_numpy()))
-        packed = np.empty(len(own), _COUNTS)
-        packed["all"], packed["target"] = counts.T
-        bounds = _bounds(own, parts)
-        cuts = list(zip(bounds[:-1], bounds[1:]))
-        return pa.table({"part": pa.array(range(parts), pa.int32()), "block": pa.array([rows["block"][0].as_py()] * parts, pa.int32()),
-                         "grams": pa.array([_short(own[a:b]) for a, b in cuts], pa.binary()),
-                         "counts": pa.array([packed[a:b].tobytes() for a, b in cuts], pa.binary())})
+        sent = {"part": [], "n": [], "grams": [], "total": [], "target": []}
+        if rows.num_rows:
+            own = _distinct(rows["text"])
+            counts = _count(rows["text"], np.isin(rows["doc_id"].to_numpy(), chosen["doc_id"].to_numpy()), own)
+            bounds = _bounds(own, parts)
+            for part in np.flatnonzero(np.diff(bounds)).tolist():
+                a, b = bounds[part:part + 2]
+                gaps = np.diff(own[a:b] >> _SPARE_BITS, prepend=np.uint64(0))
+                for name, value in zip(sent, (part, b - a, _pack(gaps), *(_pack(c[a:b]) for c in counts))):
+                    sent[name].append(value)
+        block = [rows["block"][0].as_py()] * len(sent["part"]) if rows.num_rows else []
+        return pa.table({"block": pa.array(block, pa.int32()), "part": pa.array(sent["part"], pa.int32()), "n": pa.array(sent["n"], pa.int64()),
+                         **{k: pa.array(sent[k], pa.binary()) for k in ("grams", "total", "target")}})
     return run
 
 
 def _answer(rows: pa.Table) -> pa.Table:
     """Total counts of a part's n-grams, in the order in which each block sent them."""
-    asked = []
-    for grams in rows["grams"]:
-        six = np.frombuffer(grams.as_buffer(), np.uint8).reshape(-1, 6)
-        full = np.zeros((len(six), 8), np.uint8)
-        full[:, :6] = six
-        asked.append(full.view("<u8")[:, 0])
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), _COUNTS) for c in rows["counts"]])
-    own, at = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.empty(len(own), _COUNTS)
-    for k in _COUNTS.names:
-        total[k] = np.bincount(at, counts[k], len(own))
-    ends = np.cumsum([0, *map(len, asked)])
-    word = (own & np.uint64(1) == 0) & (own != _START)
+    sizes = rows["n"].to_pylist()
+    asked = np.concatenate([np.cumsum(_unpack(g, n)) for g, n in zip(rows["grams"], sizes)]) << _SPARE_BITS
+    own, at = np.unique(asked, return_inverse=True)
+    del asked
+    total = {k: np.bincount(at, np.concatenate([_unpack(c, n) for c, n in zip(rows[k], sizes)]), len(own)).astype(np.int64)
+             for k in ("total", "target")}
+    ends = np.cumsum([0, *sizes])
+    word = (own & _PAIR == 0) & (own != _START)
     # the part's share of the vocabulary and of all words goes with its first row
     rest = [0] * (rows.num_rows - 1)
-    sums = {"vocabulary": word.sum(), "all_words": total["all"][word].sum(), "target_words": total["target"][word].sum()}
-    return pa.table({"block": rows["block"], "part": rows["part"],
-                     "counts": pa.array([total[at[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+    sums = {"vocabulary": word.sum(), "all_words": total["total"][word].sum(), "target_words": total["target"][word].sum()}
+    return pa.table({"block": rows["block"], "part": rows["part"], "n": rows["n"],
+                     **{k: pa.array([_pack(t[at[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for k, t in total.items()},
                      **{k: pa.array([int(v), *rest], pa.int64()) for k, v in sums.items()}})
 
 
@@ -129,27 +151,28 @@ def _score(sums: dict[str, int]):
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
         if rows.num_rows:
-            own, _ = _distinct(rows["text"], np.zeros(rows.num_rows, bool))
-            answers = answers.sort_by("part")
+            own = _distinct(rows["text"])
             chosen = np.isin(rows["doc_id"].to_numpy(), answers["doc_id"].drop_null().to_numpy())
-            counts = np.concatenate([np.frombuffer(c.as_buffer(), _COUNTS) for c in answers["counts"].drop_null()])
+            answers = answers.filter(pc.is_valid(answers["n"])).sort_by("part")
+            total, target = (np.concatenate([_unpack(c, n).astype(np.uint32) for c, n in zip(answers[k], answers["n"].to_pylist())])
+                             for k in ("total", "target"))
             totals = sums["all_words"] - sums["target_words"], sums["target_words"]
-            for a, b, texts in column_slices(rows["text"]):
+            for a, b, texts in column_slices(rows["text"], _SLICE_BYTES):
                 h, before, pairs, first = _grams(texts)
                 size = np.diff(first)
                 text = np.repeat(np.arange(b - a), size)
                 mine = _own(h, text)
                 ahead = np.where(before == _START, 1.0, np.concatenate([[1.0], mine[:-1]])[:len(mine)])
                 own_counts = mine, ahead, _own(pairs, text)
-                found = [counts[np.searchsorted(own, x)] for x in (h, before, pairs)]
+                found = [_places(own, x) for x in (h, before, pairs)]
                 losses = []
-                for k, model in enumerate([[f["all"].astype(float) - f["target"] for f in found], [f["target"].astype(float) for f in found]]):
+                for k, model in enumerate([[total[f].astype(float) - target[f] for f in found], [target[f].astype(float) for f in found]]):
                     inside = (chosen[a:b] == bool(k))[text]
                     left = [m - inside * o for m, o in zip(model, own_counts)]
                     losses.append(_loss(*left, totals[k] - inside * size[text], sums["vocabulary"]))
-                total = np.concatenate([[0], np.cumsum(losses[1] - losses[0])])
+                sums_to = np.concatenate([[0], np.cumsum(losses[1] - losses[0])])
                 sizes.append(size)
-                scores.append(np.diff(total[first]) / np.maximum(size, 1))
+                scores.append(np.diff(sums_to[first]) / np.maximum(size, 1))
         n = np.concatenate(sizes)
         return pa.table({"doc_id": rows["doc_id"].cast(pa.int64()), "n_words": pa.array(n), "score": pa.array(np.concatenate(scores), mask=n == 0)})
     return run
@@ -173,13 +196,12 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, block_byte
     dealt = dealt.withColumn("block", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int")).otherwise(F.col("block")))
     chosen = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct().select("doc_id", block)
     asked = dealt.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(
-        _ask(blocks), "part int, block int, grams binary, counts binary")
+        _ask(blocks), "block int, part int, n long, grams binary, total binary, target binary")
     answers = materialize(spark, asked.groupBy("part").applyInArrow(
-        _answer, "block int, part int, counts binary, vocabulary long, all_words long, target_words long"), "gram-counts")
+        _answer, "block int, part int, n long, total binary, target binary, vocabulary long, all_words long, target_words long"), "gram-counts")
     names = ["vocabulary", "all_words", "target_words"]
     sums = {k: v or 0 for k, v in answers.agg(*(F.sum(n).alias(n) for n in names)).first().asDict().items()}
-    members = chosen.select("block", F.lit(-1).alias("part"), F.lit(None).cast("binary").alias("counts"), "doc_id")
-    answers = answers.select("block", "part", "counts", F.lit(None).cast("long").alias("doc_id")).union(members)
+    answers = answers.select("block", "part", "n", "total", "target").unionByName(chosen, allowMissingColumns=True)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(sums), "doc_id long, n_words long, score double")
 

@@ -37,6 +37,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order, by sorting: on 64-bit hashes that beats the hash table behind ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]])]
+
+
 @dataclass
 class Words:
     """Words of consecutive documents: those of document i are ``first[i]:first[i+1]``."""

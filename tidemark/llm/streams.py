@@ -1,8 +1,10 @@
-"""Walk groups of rows inside a task without holding more than one of them."""
+"""Helpers for tasks: walk groups of rows one at a time, and keep costly objects from task to task."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -30,3 +32,15 @@ def grouped(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
             held.append(batch.slice(a, b - a))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def worker_memory(run: str) -> dict:
+    """A dictionary that a Python worker keeps from task to task of one run, and drops when another begins.
+
+    The package's functions travel with every task, so its module variables start
+    afresh each time; a module that the worker itself holds doesn't.
+    """
+    held = vars(sys.modules.setdefault("tidemark_worker_memory", ModuleType("tidemark_worker_memory")))
+    if held.get("run") != run:
+        held.update(run=run, memory={})
+    return held["memory"]

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.perfect_index import PerfectIndex, fingerprints
+from tidemark.llm.streams import worker_memory
 from tidemark.llm.text import column_slices, split_words
 from tidemark.session import materialize, scratch_dir
 
 #: Key of rows without one; they are stored first and can't be looked up.
 NO_KEY = -(1 << 63)
 #: Parts whose ids a worker keeps for later texts.
-_REMEMBERED = 400_000
+_REMEMBERED = 2_000_000
 
 _KIND = np.full(256, 3, np.uint8)                      # beyond ASCII
 _KIND[:128] = 5                                        # punctuation and controls
@@ -65,10 +66,10 @@ class WordEncoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         width = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for f in found for i in f), np.uint32, int(width.sum()))
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(width) - width])[order]
-        self.width, self.keys, self.ids = np.concatenate([self.width, width])[order], keys[order], np.concatenate([self.ids, ids])
+        at = np.searchsorted(self.keys, keys)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(width) - width)
+        self.width, self.keys = np.insert(self.width, at, width), np.insert(self.keys, at, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, each followed by ``end_id``, and the number for each text."""
@@ -81,7 +82,7 @@ class WordEncoder:
         distinct, sample, kind = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.keys) > _REMEMBERED:
             self._forget()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        new = np.searchsorted(self.keys, distinct, "right") == np.searchsorted(self.keys, distinct)
         if new.any():
             raw = words.data.tobytes()
             at = sample[new]
@@ -103,19 +104,17 @@ class WordEncoder:
         return out, sizes
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer file's content, made once."""
-    if definition not in _ENCODERS:
+def _encoder(definition: str, folder: str) -> WordEncoder:
+    """The worker's encoder for a tokenizer file's content, made once for all shards of a folder."""
+    held = worker_memory(folder)
+    if "encoder" not in held:
         import tempfile
 
         with tempfile.NamedTemporaryFile("w", suffix=".json", encoding="utf-8") as file:
             file.write(definition)
             file.flush()
-            _ENCODERS[definition] = WordEncoder(file.name)
-    return _ENCODERS[definition]
+            held["encoder"] = WordEncoder(file.name)
+    return held["encoder"]
 
 
 def _open(folder: str):
@@ -126,7 +125,7 @@ def _open(folder: str):
 
 def _write(folder: str, sent, end_id: int, kind: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(sent.value)
+        encoder = _encoder(sent.value, folder)
         store, root = _open(folder)
         shard = TaskContext.get().partitionId()
         keys, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column_slices, split_words, window_hashes
+from tidemark.llm.text import column_slices, sorted_distinct, split_words, window_hashes
 from tidemark.session import materialize
 
 MATCH = 5
@@ -40,7 +40,7 @@ def _item_rows(match: int):
                 own = [h[x:y] for x, y in zip(words.first[:-1], words.first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64())),
-                     pa.array([np.unique(window_hashes(x, match)).view(np.int64) for x in own], pa.list_(pa.int64()))],
+                     pa.array([sorted_distinct(window_hashes(x, match)).view(np.int64) for x in own], pa.list_(pa.int64()))],
                     names=["item_id", "item_words", "seeds"])
     return run
 
@@ -75,7 +75,7 @@ def _document_rows(sent, match: int):
                     rows["doc_id"].append(batch.column(0)[a + d].as_py())
                     rows["places"].append(places - words.first[d])
                     rows["words"].append(h[places].view(np.int64))
-                    rows["seeds"].append(np.unique(runs[at]).view(np.int64))
+                    rows["seeds"].append(sorted_distinct(runs[at]).view(np.int64))
                 if rows:
                     longs = pa.list_(pa.int64())
                     yield pa.RecordBatch.from_arrays(

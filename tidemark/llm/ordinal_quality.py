@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column_slices, mix, split_words
+from tidemark.llm.text import column_slices, mix, sorted_distinct, split_words
 
 BUCKETS = 1 << 18
 #: Rated documents that the fit reads at most; those with the least hashed ids are taken.
@@ -54,13 +54,13 @@ def _features(texts: pa.Array) -> list[np.ndarray]:
     word_h, mark_h = words.hashes(), mix(marks.hashes() + np.uint64(1))
     out = []
     for i in range(len(words)):
-        own = np.unique(word_h[words.first[i]:words.first[i + 1]])
+        own = sorted_distinct(word_h[words.first[i]:words.first[i + 1]])
         n = max(1, words.first[i + 1] - words.first[i])
         runs, times = np.unique(mark_h[marks.first[i]:marks.first[i + 1]], return_counts=True)
         share = np.ceil(np.log2(np.minimum(times / n, 1)) / 2).astype(np.int64)
         extra = np.array([int(8 * len(own) / n), 100 + int(np.log2(n))], np.uint64)
         found = np.concatenate([own, mix(runs ^ share.view(np.uint64)), mix(extra + np.uint64(77))])
-        out.append(np.unique(found % np.uint64(BUCKETS)).astype(np.int32))
+        out.append(sorted_distinct(found % np.uint64(BUCKETS)).astype(np.int32))
     return out
 
 

@@ -139,7 +139,7 @@ def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     runs = window_hashes(h, width)
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if b - a >= width:
-            yield np.unique(runs[a:b - width + 1])
+            yield sorted_distinct(runs[a:b - width + 1])
         elif b > a:
             yield window_hashes(h[a:b], b - a)
         else:

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import components, decontaminate, domain_scores, filters, near_dedup, robust_outliers
@@ -112,3 +113,15 @@ def test_scores_equal_counted_models(spark, block):
     got = sorted((str(r.doc_id), r.n_words, r.score) for r in out.collect())
     for a, b in zip(got, sorted(want), strict=True):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2])
+
+
+def test_scores_hold_for_counts_beyond_32_bits():
+    rows = pa.table({"doc_id": [1], "text": ["cat"]})
+    n, many = len(domain_scores._distinct(rows["text"])), 43 * 10 ** 8
+    total, target = (domain_scores._pack(np.full(n, c, np.int64)) for c in (2 * many, many))
+    answers = pa.table({"doc_id": pa.array([None], pa.int64()), "part": [0], "n": [n], "total": [total], "target": [target]})
+    sums = {"vocabulary": 10, "all_words": 5 * many, "target_words": many}
+    out = domain_scores._score(sums)(rows, answers).to_pylist()
+    # the word always follows the start in both models, so they differ in its share of all words alone
+    weight = domain_scores.BIGRAM_WEIGHT
+    assert out[0]["score"] == pytest.approx(math.log(weight + (1 - weight) / 4) - math.log(weight + (1 - weight)))

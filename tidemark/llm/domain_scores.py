@@ -154,7 +154,7 @@ def _score(sums: dict[str, int]):
             own = _distinct(rows["text"])
             chosen = np.isin(rows["doc_id"].to_numpy(), answers["doc_id"].drop_null().to_numpy())
             answers = answers.filter(pc.is_valid(answers["n"])).sort_by("part")
-            total, target = (np.concatenate([_unpack(c, n).astype(np.uint32) for c, n in zip(answers[k], answers["n"].to_pylist())])
+            total, target = (np.concatenate([_unpack(c, n) for c, n in zip(answers[k], answers["n"].to_pylist())])
                              for k in ("total", "target"))
             totals = sums["all_words"] - sums["target_words"], sums["target_words"]
             for a, b, texts in column_slices(rows["text"], _SLICE_BYTES):

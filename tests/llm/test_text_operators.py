@@ -112,6 +112,24 @@ def test_license_places_and_changed_notices(spark):
     assert out.count() == len(rows)
 
 
+def test_notices_may_miss_a_word_but_not_the_name(spark):
+    cases = [
+        ("This code is licensed under the MIT license.", "mit"),
+        ("Distributed under the terms of the MIT License", "mit"),
+        ("released under an MIT license", "mit"),
+        ("Licensed under the Apache License 2.0", "apache-2.0"),
+        ("released under the Apache 2.0 license", "apache-2.0"),
+        ("licensed under the terms of the Apache License, Version 2.0", "apache-2.0"),
+        ("subject to the conditions of the Mozilla Public License", "mpl"),
+        ("Licensed under the Apache License, Version 1.0", ""),
+        ("released under the Zlib license", ""),
+        ("She studied under the MIT professor of law", ""),
+        ("licensed under CC BY 4.0", "cc-by"),
+    ]
+    out = license_scan.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string"))
+    assert [(cases[r.doc_id][0], r.labels) for r in out.orderBy("doc_id").collect()] == cases
+
+
 def test_main_text_of_a_page_without_article(spark):
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><div class=menu><ul><li><a href=/>Home</a></li></ul></div>
         <div class=content><h1>A &amp; B</h1><p>First   line<br>goes on for some more words here.<p>Second &eacute; part of the story.</div>

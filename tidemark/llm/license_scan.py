@@ -1,9 +1,10 @@
 """License scan by diagonal voting, in DataFrame functions only.
 
-Every pair of neighbouring words of a text is hashed and joined to the places of
-that pair in the license templates. A hit votes for a diagonal: text position
-minus template position. An exact quotation puts all its votes on one diagonal;
-inserted or missing words spread them over neighbouring ones, which are merged.
+Every pair of close words of a text that also stands in a license template votes
+for a diagonal: text position minus template position. An exact quotation puts
+all its votes on one diagonal; inserted or missing words spread them over
+neighbouring ones, which are merged. Pairs may skip a word, so that a changed or
+missing word costs a notice that word alone and not its neighbours.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ PHRASES = {
 #: Notices that are recognized with small changes, and their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the apache license 2 0": "apache-2.0",
+    "licensed under the apache license v2 0": "apache-2.0",
+    "licensed under the apache 2 0 license": "apache-2.0",
     "released under the mit license": "mit",
+    "licensed under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "licensed under cc by nc 4 0": "cc-by-nc",
@@ -28,28 +33,41 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
 }
-#: Share of a notice's word pairs that a text must have.
+#: Words that tell one license from another; a notice that has them is not recognized without them.
+NAMES = ("apache", "2", "v2", "mit", "mozilla", "cc", "by", "nc", "sa")
+#: Share of a notice's words that a text must have; all notices may miss one.
 SHARE = 0.8
-#: Diagonals this far apart belong to one passage.
-DRIFT = 2
+#: Diagonals this far apart belong to one passage, as in "under the (terms and conditions of the) ...".
+DRIFT = 5
+#: Words of a pair are at most this far apart.
+REACH = 2
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def template_pairs(spark: SparkSession) -> DataFrame:
-    """One row for each word pair of each template, and the row with hash 0 that every document meets."""
-    texts = [(i, text, label, text in PHRASES) for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
-    words = spark.createDataFrame(texts, "template int, text string, label string, phrase boolean").withColumn("words", F.split("text", " "))
-    pairs = words.select("template", "label", "phrase", (F.size("words") - 1).alias("n_pairs"),
-                         F.posexplode(_pairs("words")).alias("at", "pair"))
-    mark = spark.range(1).select(F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("phrase"),
-                                 F.lit(0).alias("n_pairs"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("pair"))
-    return pairs.union(mark)
+def _template_rows() -> list[tuple]:
+    """Pairs of close words of each template, and the empty pair that every document meets."""
+    rows = [(-1, None, False, 0, [], [0, 0], "")]
+    for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+        words, phrase = text.split(), text in PHRASES
+        names = [] if phrase else [k for k, w in enumerate(words) if w in NAMES]
+        rows += [(i, label, phrase, len(words), names, [a, b], f"{words[a]} {words[b]}")
+                 for a in range(len(words)) for b in range(a + 1, min(a + (1 if phrase else REACH) + 1, len(words)))]
+    return rows
 
 
-def _pairs(words: str) -> Column:
-    """Hash of each word of an array column with the next one."""
-    return F.expr(f"transform(slice({words}, 1, greatest(size({words}) - 1, 0)), (w, i) -> xxhash64(w, {words}[i + 1]))")
+def _hits(pairs: list[str]) -> Column:
+    """Places of the given word pairs in the array column ``words``, and the empty pair."""
+    first = sorted({p.split()[0] for p in pairs if p})
+
+    def at(gap: int) -> Column:
+        def pair(word: Column, i: Column) -> Column:
+            both = F.when(word.isin(first), F.concat(word, F.lit(" "), F.get("words", i + gap)))
+            return F.struct(i.alias("place"), F.lit(gap).alias("gap"), both.alias("pair"))
+        return F.filter(F.transform("words", pair), lambda hit: hit["pair"].isin(pairs))
+
+    mark = F.array(F.struct(F.lit(0).alias("place"), F.lit(1).alias("gap"), F.lit("").alias("pair")))
+    return F.concat(*map(at, range(1, REACH + 1)), mark)
 
 
 def _labels(which: Column) -> Column:
@@ -70,20 +88,23 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _NO_WORD), "")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    # the last element, at the position of the number of words less one, is the mark
-    hashes = F.concat(_pairs("words"), F.array(F.lit(0).cast("long")))
-    pairs = texts.select("doc_id", "row", F.size("words").alias("n_words"), F.posexplode(hashes).alias("place", "pair"))
+    rows = _template_rows()
     # the templates are the constants above, a few kilobytes
-    votes = pairs.join(F.broadcast(template_pairs(spark)), "pair")
-    diagonals = votes.groupBy("doc_id", "row", "n_words", "template", "label", "phrase", "n_pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.collect_set("at").alias("found"))
+    templates = F.broadcast(spark.createDataFrame(
+        rows, "template int, label string, phrase boolean, size int, names array<int>, at array<int>, pair string"))
+    hits = texts.select("doc_id", "row", F.size("words").alias("n_words"), F.inline(_hits(sorted({r[-1] for r in rows}))))
+    votes = hits.join(templates, "pair").where("gap = 1 or not phrase")
+    one = ["doc_id", "row", "n_words", "template", "label", "phrase", "size", "names"]
+    diagonals = votes.groupBy(*one, (F.col("place") - F.col("at")[0]).alias("diagonal")).agg(F.collect_set("at").alias("found"))
     along = Window.partitionBy("row", "doc_id", "template").orderBy("diagonal")
-    apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -DRIFT - 1).over(along) > DRIFT)
-    runs = diagonals.withColumn("new", apart.cast("int")).withColumn("run", F.sum("new").over(along))
-    passages = runs.groupBy("doc_id", "row", "n_words", "template", "label", "phrase", "n_pairs", "run").agg(
-        F.min("diagonal").alias("start"), (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.greatest("n_pairs", F.lit(1))).alias("share"))
+    apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1).over(along) > DRIFT)
+    runs = diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(along))
+    passages = runs.groupBy(*one, "run").agg(
+        F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.flatten(F.collect_list("found")))).alias("found"))
+    passages = passages.withColumn("share", F.size("found") / F.greatest("size", F.lit(1)))
     exact = F.col("phrase") & (F.col("share") == 1)
-    close = ~F.col("phrase") & (F.col("n_pairs") > 0) & (F.col("share") >= SHARE)
+    named = F.size(F.array_except("names", "found")) == 0
+    close = ~F.col("phrase") & (F.col("size") > 0) & (F.col("share") >= SHARE) & named
     return passages.groupBy("doc_id", "row", "n_words").agg(
         F.count(F.when(exact, 1)).alias("n_base"), F.min(F.when(exact, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(exact, F.col("start"))).cast("long").alias("last_word"), _labels(exact).alias("base_labels"),

@@ -54,6 +54,12 @@ def test_near_duplicates_equal_all_pairs(spark, block):
     assert len(out) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in out if r.doc_id is not None)
 
 
+def test_links_of_exactly_the_least_similarity_hold_in_large_clusters(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words[:80], words, words[20:]])], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs, width=1, block=50).collect()} == {0}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = _texts(2, 9)
     docs = spark.createDataFrame([(1, text[0]), (1, text[0]), (2, text[0] + " end"), (3, text[1]), (3, text[0] + " x")], "doc_id long, text string")

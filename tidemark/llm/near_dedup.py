@@ -154,7 +154,8 @@ def _bands(members: DataFrame, width: int, percent: int, block: int) -> DataFram
 
     A band is half the distance at which links end, so by the triangle
     inequality of the Jaccard distance only bands up to two apart can hold links,
-    and bands 0 and 1 link to that least id. Clusters of one block get band -1.
+    and bands 0 and 1 link to that least id. A band includes its upper end, whichever
+    way the distance was rounded. Clusters of one block get band -1.
     """
     large = members.where(F.col("weight") > block)
     salts = F.ceil(F.col("weight") / block).cast("int")
@@ -164,7 +165,7 @@ def _bands(members: DataFrame, width: int, percent: int, block: int) -> DataFram
     gaps = (lead.select(cols).union(rest.select(cols)).repartition("cluster", "salt")
             .sortWithinPartitions("cluster", "salt", "lead").mapInArrow(_to_pivot(width), "doc_id long, gap double"))
     step = (100 - percent) / 200 or 0.01
-    near = gaps.groupBy("doc_id").agg(F.floor(F.min("gap") / step).cast("int").alias("gap_band"))
+    near = gaps.groupBy("doc_id").agg(F.floor(F.greatest(F.min("gap") - 1e-9, F.lit(0.0)) / step).cast("int").alias("gap_band"))
     return members.join(near, "doc_id", "left").withColumn("band", F.coalesce("gap_band", F.lit(-1))).drop("gap_band")
 
 

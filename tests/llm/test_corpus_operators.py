@@ -63,7 +63,7 @@ def test_links_of_exactly_the_least_similarity_hold_in_large_clusters(spark):
 def test_one_row_of_each_group_stays(spark):
     text = _texts(2, 9)
     docs = spark.createDataFrame([(1, text[0]), (1, text[0]), (2, text[0] + " end"), (3, text[1]), (3, text[0] + " x")], "doc_id long, text string")
-    assert sorted(r.doc_id for r in filters.keep_one_of_each(docs).collect()) == [1]
+    assert sorted(map(tuple, filters.keep_one_of_each(docs).collect())) == [(1, text[0]), (3, text[1])]
     assert filters.keep_one_of_each(docs.limit(0)).isEmpty()
 
 

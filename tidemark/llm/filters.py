@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import contaminated
 from tidemark.llm.near_dedup import near_duplicates
@@ -22,16 +23,18 @@ def keep_regular(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each id that repeats."""
-    verdicts = near_duplicates(documents, width=width, percent=percent)
-    verdicts = materialize(documents.sparkSession, verdicts.select("doc_id", "kept"), "near-verdicts")
-    kept = without(documents, verdicts.where("not kept"))
-    repeated = verdicts.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    repeated = materialize(documents.sparkSession, repeated, "repeated")
-    once = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return without(kept, repeated).union(once)
+    """Keep one row of each group of near copies, that of the least ``doc_id``.
+
+    Rows are judged by their own texts, also if they repeat a ``doc_id`` or have none.
+    """
+    spark = documents.sparkSession
+    # written once, so that a row has the same key in every pass
+    rows = materialize(spark, documents.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), width=width, percent=percent)
+    groups = materialize(spark, groups.select(F.col("doc_id").alias("row_key"), "component_id"), "near-verdicts")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(first.select("row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def keep_untested(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

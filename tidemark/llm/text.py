@@ -63,7 +63,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """64-bit hash of each word; equal words have equal hashes."""
         length = self.end - self.start
-        h = length.astype(np.uint64)
+        h = mix(length.astype(np.uint64))    # apart from the bytes, so that NUL characters at the end count
         window = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         todo = np.flatnonzero(length <= _LONG_WORD) if len(length) and length.max() > _LONG_WORD else slice(None)
         pos, rest = self.start[todo], length[todo]

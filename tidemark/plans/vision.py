@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark import session as S
 from tidemark.operators import vision as V
+from tidemark.operators.pixels import PixelDetector, detect_images
+from tidemark.sources import image_folder
 from tidemark.sources.tables import read_table
 
 
@@ -123,6 +125,25 @@ def box_size_quantiles_approx(spark, source_dir):
     return sketches.box_area_quantiles(V.parsed_boxes(_labels(spark, source_dir)))
 
 
+def scan_dataset_folder(spark: SparkSession, root: str) -> DataFrame:
+    """One row per image file below ``root``: decoded size, label file and number of labelled objects, all from the folder."""
+    images, labels = image_folder.image_files(spark, root), image_folder.label_files(spark, root)
+    images, labels = S.materialize(spark, images, "folder-images"), S.materialize(spark, labels, "folder-labels")
+    sizes = images.withColumnRenamed("path", "image_path")
+    return (V.image_label_pairs(images, labels).join(V.objects_per_file(labels), ["dataset", "split", "stem"], "left")
+            .join(sizes, "image_path")
+            .select("image_path", "dataset", "split", "height", "width", "label_path", F.col("object_count").alias("objects")))
+
+
+def detect_image_files(spark: SparkSession, root: str, detector: PixelDetector) -> DataFrame:
+    """Boxes that ``detector`` finds in each image file below ``root``, as written to a table.
+
+    The table also keeps the error message of each failed file.
+    """
+    found = S.materialize(spark, detect_images(spark, root, detector), "image-detections")
+    return found.drop("error")
+
+
 def batch_detect(spark, source_dir, detector=None):
     """Every image file through a detector, one row per box or one error row per failed image.
 

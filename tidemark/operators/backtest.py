@@ -13,7 +13,7 @@ spec tables and share this engine:
 from __future__ import annotations
 
 from dataclasses import dataclass
-
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,18 @@ class Market:
     members: DataFrame
     univ: DataFrame
     calendar: DataFrame
-    asof: DataFrame
 
     @classmethod
     def build(cls, clean: DataFrame, portfolios: DataFrame) -> "Market":
         members = U.portfolio_members(portfolios, clean)
         univ = U.universe(members)
         calendar = U.portfolio_calendar(univ, clean)
-        # the as-of grid feeds every strategy curve and every benchmark curve:
-        # write it once to the shared folder instead of rebuilding it per use
-        asof = SESSION.materialize(clean.sparkSession, U.asof_closes(univ, calendar, clean), "asof_closes")
-        return cls(clean, members, univ, calendar, asof)
+        return cls(clean, members, univ, calendar)
+
+    @cached_property
+    def asof(self) -> DataFrame:
+        """As-of closes: they feed every strategy and benchmark curve, so they are written once, on first use."""
+        return SESSION.materialize(self.clean.sparkSession, U.asof_closes(self.univ, self.calendar, self.clean), "asof_closes")
 
 
 @dataclass
@@ -59,14 +60,14 @@ class Backtests:
 
 
 def run(market: Market, specs: DataFrame) -> Backtests:
-    """Signals, ledger, equity curve and benchmark of every spec."""
+    """Signals, ledger, equity curve and benchmark of every spec; a backtest that failed has no curve."""
     specs = specs.join(market.univ.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
     signals = S.backtest_signals(specs, market.univ, market.clean)
     # the ledger is the one Python stage; it is read by the curve, the failure
     # list and the trade counts, so it is settled once and checkpointed
     ledger = SESSION.materialize(specs.sparkSession, L.trade_ledger(signals, specs, market.univ), "trade_ledger")
-    ok = L.ledger_ok(ledger)
-    curve = V.equity_curve(specs, ok, market.calendar, market.asof)
+    settled = specs.join(L.failures(ledger), "bt_id", "left_anti")
+    curve = V.equity_curve(settled, L.ledger_ok(ledger), market.calendar, market.asof)
     bench = specs.select("portfolio_id", "initial_cash").distinct()
     bh_trades = V.buy_and_hold_trades(bench, market.univ, market.calendar, market.clean)
     bh_curve = V.buy_and_hold_curve(bench, bh_trades, market.asof)
@@ -85,14 +86,12 @@ def benchmark_summary(bt: Backtests) -> DataFrame:
 def comparison(bt: Backtests) -> DataFrame:
     """Per spec: the four metrics, the benchmark return, outperformance, beats
     flag and the count of filled trades; failed backtests are left out."""
-    failed = bt.ledger.filter(F.col("error").isNotNull()).select("bt_id").distinct()
     strat = strategy_summary(bt)
     bench = benchmark_summary(bt).select("portfolio_id", "initial_cash",
                                          F.col("total_return").alias("benchmark_return"))
     trades = (bt.ledger.filter(F.col("action").isin("BUY", "SELL"))
               .groupBy("bt_id").agg(F.count("*").alias("_trades")))
     return (bt.specs.select("bt_id", "portfolio_id", "strategy", "initial_cash")
-            .join(failed, "bt_id", "left_anti")
             .join(strat, "bt_id")
             .join(bench, ["portfolio_id", "initial_cash"], "left")
             .join(trades, "bt_id", "left")

@@ -39,18 +39,20 @@ def reject_reason() -> Column:
             .when(~(F.col("close") > 0), "non_positive_close"))
 
 
-def classify_bars(raw: DataFrame) -> DataFrame:
+def classify_bars(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Tag each raw bar with ``reason`` (null for the winning row of its key).
 
     Output columns: raw_ticker, ticker (normalized), date, prices, feed,
     loaded_at, reason.  Exactly one row per (ticker, date) with a valid row has
     a null reason; losing valid rows, exact repeats included, are 'superseded'.
+    Rows that differ in the columns ``within`` never compete.
     """
     df = (raw.withColumnRenamed("ticker", "raw_ticker")
           .withColumn("ticker", normalize_symbol(F.col("raw_ticker")))
           .withColumn("invalid", reject_reason()))
     spread = F.when(F.col("invalid").isNotNull(), F.xxhash64(*[F.col(c) for c in raw.columns]))
     w = (Window.partitionBy(
+            *within,
             F.when(F.col("invalid").isNull(), F.col("ticker")),
             F.when(F.col("invalid").isNull(), F.col("date")),
             spread)

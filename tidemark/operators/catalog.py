@@ -62,6 +62,11 @@ def _window_ok(strategy: Column, name: str, value: Column) -> Column:
     return ok
 
 
+def finite_positive(name: str) -> Column:
+    """NaN counts as greater than every number, so it fails the upper bound."""
+    return (F.col(name) > 0) & (F.col(name) < float("inf"))
+
+
 def resolve_params(requests: DataFrame) -> DataFrame:
     """Normalize the strategy name, fill defaults, check bounds and set ``status``."""
     strategy = F.lower(F.regexp_replace(F.col("strategy"), r"^\s+|\s+$", ""))
@@ -77,9 +82,8 @@ def resolve_params(requests: DataFrame) -> DataFrame:
     for name in WINDOW_PARAMS:
         valid = valid & F.coalesce(_window_ok(F.col("strategy"), name, F.col(name)), F.lit(True))
     valid = (valid
-             & F.coalesce(F.col("threshold") > 0, F.lit(True))
-             & (F.col("order_size") > 0)
-             & (F.col("initial_cash") > 0)
+             & F.coalesce(finite_positive("threshold"), F.lit(True))
+             & finite_positive("order_size") & finite_positive("initial_cash")
              & (F.col("position_cap") > 0) & (F.col("position_cap") <= 1))
     status = (F.when(~known, "unknown_strategy")
               .when(~F.coalesce(valid, F.lit(False)), "invalid_parameters")

@@ -149,7 +149,11 @@ def trade_ledger(signals: DataFrame, specs: DataFrame, univ: DataFrame) -> DataF
     return ordered.groupBy("bt_id").applyInPandas(_settle_stream, LEDGER_SCHEMA)
 
 
+def failures(ledger: DataFrame) -> DataFrame:
+    """``bt_id`` of the backtests that could not be settled."""
+    return ledger.filter(F.col("error").isNotNull()).select("bt_id").distinct()
+
+
 def ledger_ok(ledger: DataFrame) -> DataFrame:
     """Rows of backtests that settled without error."""
-    failed = ledger.filter(F.col("error").isNotNull()).select("bt_id").distinct()
-    return ledger.join(failed, "bt_id", "left_anti")
+    return ledger.join(failures(ledger), "bt_id", "left_anti")

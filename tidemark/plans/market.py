@@ -207,13 +207,18 @@ SUMMARY_COLUMNS = ["request_id", "portfolio_id", "strategy", "status", "total_re
 
 def summarize_requests(spark: SparkSession, source_dir: str, resolved: DataFrame) -> DataFrame:
     """Result rows for the given resolved requests (any status)."""
-    m = market(spark, source_dir)
+    return summarize(market(spark, source_dir), resolved)
+
+
+def summarize(m: B.Market, resolved: DataFrame) -> DataFrame:
+    """Result rows of resolved requests on a market; a backtest that could not be settled is 'failed'."""
     bt = B.run(m, CAT.request_specs(resolved))
     comp = B.comparison(bt).withColumnRenamed("bt_id", "request_id").drop("portfolio_id", "strategy")
+    failed = L.failures(bt.ledger).select(F.col("bt_id").alias("request_id"), F.lit(True).alias("_failed"))
     priced = m.univ.select("portfolio_id").distinct().withColumn("_priced", F.lit(True))
     status = (F.when((F.col("status") == "ok") & F.col("_priced").isNull(), "no_prices")
-              .otherwise(F.col("status")))
-    return (resolved.join(priced, "portfolio_id", "left")
+              .when(F.col("_failed"), "failed").otherwise(F.col("status")))
+    return (resolved.join(priced, "portfolio_id", "left").join(failed, "request_id", "left")
             .withColumn("status", status)
             .join(comp, "request_id", "left")
             .select(*SUMMARY_COLUMNS))
@@ -354,8 +359,7 @@ def ma_window_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
                 grid.append(row)
     specs = _specs_from_grid(_priced_portfolios(m), grid, 1000)
     bt = B.run(m, specs)
-    failed = bt.ledger.filter(F.col("error").isNotNull()).select("bt_id").distinct()
-    summ = B.strategy_summary(bt).join(failed, "bt_id", "left_anti")
+    summ = B.strategy_summary(bt)
     w = Window.partitionBy("portfolio_id").orderBy(F.col("total_return").desc())
     return (summ.join(specs.select("bt_id", "portfolio_id", "short_window", "long_window"), "bt_id")
             .select("portfolio_id", "short_window", "long_window", "total_return", "sharpe_ratio",

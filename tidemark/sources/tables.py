@@ -35,6 +35,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ticker", T.StringType()),
         T.StructField("added_at", T.TimestampType()),
     ]),
+    "price_requests": T.StructType([
+        T.StructField("document_id", T.LongType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]),
     "backtest_requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("portfolio_id", T.LongType()),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import session as SESSION
@@ -59,10 +59,30 @@ class Backtests:
     bench_curve: DataFrame
 
 
-def run(market: Market, specs: DataFrame) -> Backtests:
-    """Signals, ledger, equity curve and benchmark of every spec; a backtest that failed has no curve."""
+def yearly(market: Market) -> Market:
+    """Make each portfolio and year a portfolio of its own, with the number portfolio_id * 10000 + year.
+
+    A year knows the members priced by its end, its own calendar dates, and closes
+    as of all bars so far.
+    """
+    key = (F.col("portfolio_id") * 10_000 + F.year("date")).alias("portfolio_id")
+    years = market.calendar.select("portfolio_id", F.trunc("date", "year").alias("date")).distinct()
+    univ = (market.univ.join(years, "portfolio_id").where(F.year("first_date") <= F.year("date"))
+            .select(key, "ticker", "first_date", "ticker_rank"))
+    out = Market(market.clean, market.members, univ, market.calendar.select(key, "date"))
+    out.asof = market.asof.select(key, "date", "ticker", "close")
+    return out
+
+
+def run(market: Market, specs: DataFrame, settle: Column | None = None) -> Backtests:
+    """Signals, ledger, equity curve and benchmark of every spec; a backtest that failed has no curve.
+
+    Where ``settle`` is given, only signals for which it holds become orders.
+    """
     specs = specs.join(market.univ.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
     signals = S.backtest_signals(specs, market.univ, market.clean)
+    if settle is not None:
+        signals = signals.where(settle)
     # the ledger is the one Python stage; it is read by the curve, the failure
     # list and the trade counts, so it is settled once and checkpointed
     ledger = SESSION.materialize(specs.sparkSession, L.trade_ledger(signals, specs, market.univ), "trade_ledger")

@@ -77,13 +77,13 @@ def signal_rows(specs: DataFrame, univ: DataFrame, clean: DataFrame) -> DataFram
     rows = fan_out(ind, needs, "ticker")
     strat = F.col("strategy")
 
-    s = pick(F.col("short_window"), "sma", lengths["sma"])
-    l = pick(F.col("long_window"), "sma", lengths["sma"])
-    mean_w = pick(F.col("lookback"), "sma", lengths["sma"])
-    std_w = pick(F.col("lookback"), "std", lengths["std"])
-    chi = pick(F.col("lookback"), "chi", lengths["chan"])
-    clo = pick(F.col("lookback"), "clo", lengths["chan"])
-    prev = pick(F.col("lookback"), "lag", lengths["lag"])
+    # each choice among the window lengths is long code: a step of its own writes it once
+    choice = {"s": ("short_window", "sma", "sma"), "l": ("long_window", "sma", "sma"), "mean_w": ("lookback", "sma", "sma"),
+              "std_w": ("lookback", "std", "std"), "chi": ("lookback", "chi", "chan"), "clo": ("lookback", "clo", "chan"),
+              "prev": ("lookback", "lag", "lag")}
+    rows = rows.select(*SIGNAL_KEY, "ticker", "date", "close",
+                       *[pick(F.col(param), prefix, lengths[kind]).alias(name) for name, (param, prefix, kind) in choice.items()])
+    s, l, mean_w, std_w, chi, clo, prev = (F.col(name) for name in choice)
 
     mom = F.when(prev.isNotNull() & (prev != 0), F.col("close") / prev - F.lit(1.0))
     z = F.when(std_w.isNotNull() & (std_w != 0), (F.col("close") - mean_w) / std_w)

@@ -347,17 +347,16 @@ GRID_SHORT = list(range(5, 51, 5))
 GRID_LONG = [20, 40, 60, 80, 100]
 
 
+def crossover_grid() -> list[dict]:
+    """Catalog defaults with every pair of a shorter and a longer window."""
+    return [{**CAT.default_params_row("ma_crossover"), "short_window": sw, "long_window": lw, "strategy": "ma_crossover"}
+            for lw in GRID_LONG for sw in GRID_SHORT if sw < lw]
+
+
 def ma_window_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crossover backtests over short x long windows, ranked by total return per portfolio."""
     m = market(spark, source_dir)
-    grid = []
-    for lw in GRID_LONG:
-        for sw in GRID_SHORT:
-            if sw < lw:
-                row = CAT.default_params_row("ma_crossover")
-                row.update(short_window=sw, long_window=lw, strategy="ma_crossover")
-                grid.append(row)
-    specs = _specs_from_grid(_priced_portfolios(m), grid, 1000)
+    specs = _specs_from_grid(_priced_portfolios(m), crossover_grid(), 1000)
     bt = B.run(m, specs)
     summ = B.strategy_summary(bt)
     w = Window.partitionBy("portfolio_id").orderBy(F.col("total_return").desc())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import session as S
+from tidemark.operators.experiments import latest_metrics
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -87,6 +88,27 @@ def recorded_metrics(spark: SparkSession) -> DataFrame:
     return spark.read.schema(METRIC_SCHEMA).parquet(_store(spark, "metrics"))
 
 
+def artifact_dir(spark: SparkSession, run: str) -> str:
+    """Folder for the files that a run leaves behind."""
+    return f"{_store(spark, 'artifacts')}/{run}"
+
+
+def search_runs(spark: SparkSession, experiment: str) -> DataFrame:
+    """Recorded runs of an experiment with their parameters and a map of their latest metrics."""
+    metrics = latest_metrics(recorded_metrics(spark)).groupBy("run_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metrics"))
+    return recorded_runs(spark).where(F.col("experiment_name") == experiment).join(metrics, "run_id", "left")
+
+
+def registered_run(spark: SparkSession, name: str, version: int) -> str:
+    """Run behind a version registered here."""
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(_store(spark, "model_versions"))
+    row = versions.where((F.col("name") == name) & (F.col("version") == version)).first()
+    if row is None:
+        raise LookupError(f"model {name} has no version {version}")
+    return row.run_id
+
+
 def register_version(spark: SparkSession, delivered_versions: DataFrame, name: str, run: str,
                      description: str, stage: str = "Production") -> DataFrame:
     """Register ``run`` as the next version of model ``name``, once.

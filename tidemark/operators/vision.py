@@ -233,6 +233,34 @@ def precision_recall(detections: DataFrame, boxes: DataFrame, conf: float = 0.25
         F.coalesce("predictions", F.lit(0)).cast("bigint").alias("predictions"))
 
 
+def operating_points(detections: DataFrame, boxes: DataFrame, iou: float = 0.5) -> DataFrame:
+    """Confidence cut of highest F1 per run, the highest such cut on a tie.
+
+    A hit stays one under every lower cut, since less confident predictions never
+    take its truth, so one matching serves all cuts. Hits and predictions above each
+    confidence are running totals in two levels: within a range of confidences, and
+    over the ranges of a run. Predictions with a NaN confidence are left out.
+    """
+    preds = predictions(detections).where(~F.isnan("confidence"))
+    truth = truths(detections, boxes)
+    each = (greedy_hits(best_truths(preds, truth), [iou]).groupBy("run_id", "confidence")
+            .agg(F.count("*").alias("n"), F.sum("hit").alias("h")).withColumn("part", F.floor(F.col("confidence") * AP_BUCKETS)))
+    inner = Window.partitionBy("run_id", "part").orderBy(F.desc("confidence")).rowsBetween(Window.unboundedPreceding, 0)
+    outer = Window.partitionBy("run_id").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    above = (each.groupBy("run_id", "part").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+             .select("run_id", "part", *[F.coalesce(F.sum(c).over(outer), F.lit(0)).alias(f"{c}_above") for c in ("n", "h")]))
+    total = truth.groupBy("run_id").agg(F.count("*").alias("truths"))
+    cuts = (each.select("run_id", "part", "confidence", F.sum("n").over(inner).alias("n"), F.sum("h").over(inner).alias("h"))
+            .join(above, ["run_id", "part"]).join(total, "run_id", "left")
+            .select("run_id", "confidence", (F.col("n") + F.col("n_above")).alias("n"), (F.col("h") + F.col("h_above")).alias("h"),
+                    F.coalesce("truths", F.lit(0)).alias("truths")))
+    f1 = 2 * F.col("h") / (F.col("n") + F.col("truths"))
+    best = cuts.groupBy("run_id").agg(F.max(F.struct(f1.alias("f1"), "confidence", "n", "h", "truths")).alias("b"))
+    return best.select("run_id", F.col("b.confidence").alias("confidence_cut"), "b.f1", (F.col("b.h") / F.col("b.n")).alias("precision"),
+                       F.when(F.col("b.truths") > 0, F.col("b.h") / F.col("b.truths")).otherwise(F.lit(0.0)).alias("recall"),
+                       F.col("b.n").alias("predictions"))
+
+
 def average_precision(hits: DataFrame, truth_n: DataFrame) -> DataFrame:
     """All-point interpolated AP per (run_id, class_id, t).
 

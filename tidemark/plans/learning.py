@@ -24,7 +24,7 @@ from tidemark import session as S
 from tidemark.operators import learning as L
 from tidemark.operators import network as NET
 from tidemark.operators import tracking as TR
-from tidemark.sources.tables import TOY_FEATURES, WINE_FEATURES, read_table, table_path
+from tidemark.sources.tables import TOY_FEATURES, WINE_FEATURES, read_feature_csv, read_table, table_path, write_feature_csv
 
 SEED = 42
 DATASETS = {
@@ -96,6 +96,13 @@ def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def feature_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the wine table as feature CSV files and return what they read back as."""
+    path = f"{S.scratch_dir(spark, 'feature-csv')}/wine"
+    write_feature_csv(read_table(spark, source_dir, "wine_samples"), path)
+    return read_feature_csv(spark, path, "wine_samples")
+
+
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per label and their share of the table, with the feature count."""
     toy = read_table(spark, source_dir, "toy_samples")
@@ -108,10 +115,11 @@ def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classifiers
 
-CLASSIFIERS = ["random_forest", "logistic_regression"]
+LOADERS = {"random_forest": RandomForestClassificationModel, "logistic_regression": LogisticRegressionModel}
+CLASSIFIERS = list(LOADERS)
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
+def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vec", array_to_vector("features")).withColumn("label", F.col("target"))
 
 
@@ -119,7 +127,7 @@ def _model_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return S.table_dir(spark, f"models/{name}", _tag(source_dir, "toy" if name in CLASSIFIERS else "wine"))
 
 
-def _scored(model, rows: DataFrame) -> DataFrame:
+def scored(model, rows: DataFrame) -> DataFrame:
     prob = vector_to_array(F.col("probability"))[1]
     return (model.transform(rows).select("id", F.col("target").cast("int").alias("label"),
                                          prob.alias("probability"))
@@ -134,11 +142,11 @@ def fit_classifier(spark: SparkSession, source_dir: str, name: str):
     """
     rows, moments = prepared(spark, source_dir, "toy")
     folder = _model_dir(spark, source_dir, name)
-    loader = RandomForestClassificationModel if name == "random_forest" else LogisticRegressionModel
+    loader = LOADERS[name]
     if S.path_exists(spark, folder + "/scaler/_SUCCESS"):
         return loader.load(folder + "/model")
-    train = _with_vector(rows.filter(F.col("split") == "train"))
-    test = _with_vector(rows.filter(F.col("split") == "test"))
+    train = with_vector(rows.filter(F.col("split") == "train"))
+    test = with_vector(rows.filter(F.col("split") == "test"))
     if name == "random_forest":
         est = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=100, seed=SEED,
                                      maxDepth=12, featureSubsetStrategy="sqrt")
@@ -150,8 +158,8 @@ def fit_classifier(spark: SparkSession, source_dir: str, name: str):
     model = est.fit(train)
     model.write().overwrite().save(folder + "/model")
     loaded = loader.load(folder + "/model")
-    before = _scored(model, test).select("id", F.col("prediction").alias("p0"))
-    after = _scored(loaded, test).select("id", F.col("prediction").alias("p1"))
+    before = scored(model, test).select("id", F.col("prediction").alias("p0"))
+    after = scored(loaded, test).select("id", F.col("prediction").alias("p1"))
     differ = before.join(after, "id", "full").filter(~F.col("p0").eqNullSafe(F.col("p1"))).count()
     if differ:
         raise RuntimeError(f"{name}: reloaded model changes {differ} predictions")
@@ -162,7 +170,7 @@ def fit_classifier(spark: SparkSession, source_dir: str, name: str):
 def classifier_predictions(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     rows, _ = prepared(spark, source_dir, "toy")
     model = fit_classifier(spark, source_dir, name)
-    return _scored(model, _with_vector(rows.filter(F.col("split") == "test")))
+    return scored(model, with_vector(rows.filter(F.col("split") == "test")))
 
 
 def train_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:

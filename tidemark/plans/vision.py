@@ -99,6 +99,11 @@ def detection_precision_recall(spark, source_dir, conf: float = 0.25):
                               V.parsed_boxes(_labels(spark, source_dir)), conf=conf)
 
 
+def detection_operating_point(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The confidence cut at which each detection run works best."""
+    return V.operating_points(read_table(spark, source_dir, "detections"), V.parsed_boxes(_labels(spark, source_dir)))
+
+
 def detection_map(spark, source_dir):
     return V.mean_average_precision(read_table(spark, source_dir, "detections"),
                                     V.parsed_boxes(_labels(spark, source_dir)))

@@ -7,6 +7,7 @@ inferred and a delivery with a drifted column type fails at the scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,15 +133,22 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+#: Quotes are doubled, white space counts, and a line break inside quotes doesn't end the row.
+_FEATURE_CSV = {"header": True, "sep": ";", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": True,
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_feature_csv(spark: SparkSession, path: str, name: str = "wine_samples") -> DataFrame:
     """Read a ';'-separated feature table with a header, typed by its declared schema.
 
     Columns are matched by name, so a file with its columns in another order
     (or without the id column) still reads correctly; a missing feature column
-    is an error rather than a silent null.
+    is an error rather than a silent null. A field without any character is null,
+    and a quoted empty one is an empty text.
     """
     schema = SCHEMAS[name]
-    raw = spark.read.option("header", True).option("sep", ";").csv(path)
+    # the reader turns the text given as nullValue into null, so it must be one that no field holds
+    raw = spark.read.options(**_FEATURE_CSV, nullValue=uuid.uuid4().hex).csv(path)
     missing = [f.name for f in schema.fields[1:] if f.name not in raw.columns]
     if missing:
         raise ValueError(f"feature CSV at {path} lacks columns {missing}")
@@ -150,4 +158,4 @@ def read_feature_csv(spark: SparkSession, path: str, name: str = "wine_samples")
 
 def write_feature_csv(df: DataFrame, path: str) -> None:
     """Write a feature table as ';'-separated CSV with a header, one file per partition."""
-    df.write.option("header", True).option("sep", ";").csv(path)
+    df.write.options(**_FEATURE_CSV, nullValue="", emptyValue='""').csv(path)

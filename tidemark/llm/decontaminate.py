@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column_slices, sorted_distinct, split_words, window_hashes
+from tidemark.llm.text import Words, column_slices, sorted_distinct, split_words, window_hashes
 from tidemark.session import materialize
 
 MATCH = 5
@@ -31,11 +31,20 @@ _BYTES = np.arange(256)
 _GAP = (_BYTES < 0x80) & ~np.isin(_BYTES, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
 
 
+#: Scripts written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def _words(texts: pa.Array) -> Words:
+    """Words in lower case; each character of a script without spaces is a word."""
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "), separators=_GAP)
+
+
 def _item_rows(match: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in column_slices(batch.column(1)):
-                words = split_words(pc.utf8_lower(texts), separators=_GAP)
+                words = _words(texts)
                 h = words.hashes()
                 own = [h[x:y] for x, y in zip(words.first[:-1], words.first[1:])]
                 yield pa.RecordBatch.from_arrays(
@@ -61,7 +70,7 @@ def _document_rows(sent, match: int):
         allowed = sent.value
         for batch in batches:
             for a, b, texts in column_slices(batch.column(1)):
-                words = split_words(pc.utf8_lower(texts), separators=_GAP)
+                words = _words(texts)
                 h = words.hashes()
                 runs = window_hashes(h, match)
                 hits = np.flatnonzero(allowed[(runs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
@@ -129,7 +138,8 @@ def _coverage(match: int):
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, match: int = MATCH) -> DataFrame:
     """``doc_id, item_id, coverage`` of every document and item that share ``match`` words in a row.
 
-    Words are runs of letters and digits, lower-cased in every script. Null and
+    Words are runs of letters and digits, lower-cased in every script; where a script
+    has no spaces, each character is one. Null and
     empty texts, items of fewer than ``match`` words and null ids overlap with nothing.
     Of rows that repeat an id the greatest coverage counts. Other columns are ignored.
     """

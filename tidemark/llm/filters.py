@@ -11,32 +11,40 @@ from tidemark.llm.robust_outliers import quality_rules
 from tidemark.session import materialize
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``documents`` whose ``doc_id`` isn't in ``rejected(doc_id)``; rows without an id stay."""
-    gone = materialize(documents.sparkSession, rejected.where("doc_id is not null").select("doc_id").distinct(), "rejected")
-    return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left_anti")
+def _keyed(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Rows with a key of their own, and its name: operators judge by id, but ids may repeat or be missing.
+
+    The rows are written, so that each has the same key in every pass.
+    """
+    key, taken = "row_key", {c.lower() for c in documents.columns}
+    while key in taken:
+        key += "_"
+    return materialize(documents.sparkSession, documents.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
+
+
+def _without(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """Rows whose key isn't in ``rejected(doc_id)``."""
+    gone = materialize(rows.sparkSession, rejected.select(F.col("doc_id").alias(key)).distinct(), "rejected")
+    return rows.join(gone, key, "left_anti").drop(key)
 
 
 def keep_regular(documents: DataFrame) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return without(documents, quality_rules(documents).where("not kept"))
+    """Drop the rows that the quality rules reject."""
+    rows, key = _keyed(documents)
+    return _without(rows, key, quality_rules(rows.withColumn("doc_id", F.col(key))).where("not kept"))
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each group of near copies, that of the least ``doc_id``.
-
-    Rows are judged by their own texts, also if they repeat a ``doc_id`` or have none.
-    """
-    spark = documents.sparkSession
-    # written once, so that a row has the same key in every pass
-    rows = materialize(spark, documents.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), width=width, percent=percent)
-    groups = materialize(spark, groups.select(F.col("doc_id").alias("row_key"), "component_id"), "near-verdicts")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return rows.join(first.select("row_key"), "row_key", "left_semi").drop("row_key")
+    """Keep one row of each group of near copies, that of the least ``doc_id``."""
+    rows, key = _keyed(documents)
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), width=width, percent=percent)
+    groups = materialize(rows.sparkSession, groups.select(F.col("doc_id").alias(key), "component_id"), "near-verdicts")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    first = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min_by(key, order).alias(key))
+    return rows.join(first.select(key), key, "left_semi").drop(key)
 
 
 def keep_untested(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
-    return without(documents, contaminated(documents, benchmark))
+    """Drop the rows that hold half or more of a benchmark item."""
+    rows, key = _keyed(documents)
+    return _without(rows, key, contaminated(rows.select(F.col(key).alias("doc_id"), "text"), benchmark))

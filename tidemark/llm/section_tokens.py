@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,21 @@ def character_spans(text: bytes, width: np.ndarray) -> tuple[np.ndarray, np.ndar
     return heads[ends - width] - 1, heads[ends - 1]
 
 
+def encode_whole(encoding, text: str, longest: int = 1 << 19) -> list[int]:
+    """Token ids of a text of any kind.
+
+    The encoder gives up on white space of about a million characters, so longer runs
+    than ``longest`` are encoded in parts of that length. As it is a power of two, a
+    run of one character has the same ids as in one piece.
+    """
+    ids, a = [], 0
+    for run in re.finditer(rf"\s{{{longest + 1},}}", text) if len(text) > longest else ():
+        for b in range(run.start() + longest, run.end(), longest):
+            ids += encoding.encode_ordinary(text[a:b])
+            a = b
+    return ids + encoding.encode_ordinary(text[a:])
+
+
 def allot(first: np.ndarray, last: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Section of each token span, -1 for tokens outside; sections ascend and don't overlap."""
     if not len(starts):
@@ -83,7 +99,7 @@ def _count(sent):
                 totals, outside, bounds, counts, sizes = [], [], [], [], [0]
                 for text, given in zip(texts.to_pylist(), batch.column(2).slice(a, b - a).to_pylist()):
                     raw = text.encode()
-                    first, last = character_spans(raw, widths[np.array(encoding.encode_ordinary(text), np.int64)])
+                    first, last = character_spans(raw, widths[np.array(encode_whole(encoding, text), np.int64)])
                     if given is None:
                         ends = _line_ends(raw)
                         starts = np.concatenate([[0], ends])[:len(ends)]

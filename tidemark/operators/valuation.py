@@ -1,8 +1,7 @@
 """Daily valuation of strategy and buy-and-hold portfolios.
 
-The valuation grid is backtest x portfolio calendar x universe member, built
-per portfolio and never pivoted.  Positions and cash are carried forward
-from the ledger with running ``last(ignorenulls)`` windows.
+A position holds from one trade to the next, so a strategy is valued over such
+stretches of days; the benchmark holds its first purchases to the end.
 """
 
 from __future__ import annotations
@@ -16,25 +15,41 @@ from tidemark.operators.joins import fan_out
 
 
 def equity_curve(specs: DataFrame, ledger: DataFrame, calendar: DataFrame, asof: DataFrame) -> DataFrame:
-    """(bt_id, date, cash, portfolio_value) for every calendar date of each backtest."""
-    grid = fan_out(asof, specs.select("bt_id", "portfolio_id"), "portfolio_id")
-    pos = (ledger.groupBy("bt_id", "ticker", "date")
-           .agg(F.max_by("position_after", "seq").alias("_pos")))
-    w_t = (Window.partitionBy("bt_id", "ticker").orderBy("date")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    held = (grid.join(pos, ["bt_id", "ticker", "date"], "left")
-            .withColumn("_held", F.coalesce(F.last("_pos", ignorenulls=True).over(w_t), F.lit(0)))
-            .groupBy("bt_id", "date")
-            .agg(F.sum(F.when(F.col("close").isNotNull(), F.col("_held") * F.col("close"))
-                       .otherwise(F.lit(0.0))).alias("_holdings")))
-    cash_day = ledger.groupBy("bt_id", "date").agg(F.max_by("cash_after", "seq").alias("_cash"))
-    w_c = (Window.partitionBy("bt_id").orderBy("date")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    days = (fan_out(calendar, specs.select("bt_id", "portfolio_id", "initial_cash"), "portfolio_id")
-            .join(cash_day, ["bt_id", "date"], "left")
-            .withColumn("cash", F.coalesce(F.last("_cash", ignorenulls=True).over(w_c), F.col("initial_cash"))))
-    return (days.join(held, ["bt_id", "date"])
-            .select("bt_id", "date", "cash", (F.col("cash") + F.col("_holdings")).alias("portfolio_value")))
+    """(bt_id, date, cash, portfolio_value) for every calendar date of each backtest.
+
+    A trade fixes a position, and the cash left, until the next one. Each such
+    stretch of days is cut out of the closes, so the work follows the days on which
+    something is held, not every member on every date.
+    """
+    by_date = Window.partitionBy("portfolio_id").orderBy("date")
+    days = calendar.select("portfolio_id", "date", F.row_number().over(by_date).alias("day"))
+    ends = days.groupBy("portfolio_id").agg(F.max("day").alias("end"), F.array_sort(F.collect_list("date")).alias("dates"))
+    own = specs.select("bt_id", "portfolio_id", "initial_cash")
+    trades = ledger.join(own, "bt_id").join(days, ["portfolio_id", "date"])
+
+    # positions: from the day of a ticker's trades to the day before its next ones
+    position = trades.groupBy("bt_id", "portfolio_id", "ticker", "day").agg(F.max_by("position_after", "seq").alias("held"))
+    until = F.lead("day").over(Window.partitionBy("bt_id", "ticker").orderBy("day"))
+    stretches = position.withColumn("until", until).where("held > 0")
+    closes = asof.groupBy("portfolio_id", "ticker").agg(F.array_sort(F.collect_list(F.struct("date", "close"))).alias("closes"))
+    width = int(specs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # dealt out at full width: each stretch becomes as many rows as it has days
+    cut = F.slice("closes", F.col("day"), F.coalesce("until", F.size("closes") + 1) - F.col("day"))
+    holdings = (stretches.repartition(width, "portfolio_id", "ticker").join(closes, ["portfolio_id", "ticker"])
+                .select("bt_id", "held", F.inline(cut))
+                .select("bt_id", "date", F.lit(None).cast("double").alias("cash"), (F.col("held") * F.coalesce("close", F.lit(0.0))).alias("worth")))
+
+    # cash: the initial cash up to the first trade, then what each day of trades leaves
+    left = trades.groupBy("bt_id", "portfolio_id", "day").agg(F.max_by("cash_after", "seq").alias("cash"))
+    start = own.select("bt_id", "portfolio_id", F.lit(0).alias("day"), F.col("initial_cash").alias("cash"))
+    until = F.coalesce(F.lead("day").over(Window.partitionBy("bt_id").orderBy("day")), F.col("end") + 1)
+    first = F.greatest("day", F.lit(1))
+    cash = (left.unionByName(start).repartition(width, "bt_id").join(ends, "portfolio_id")
+            .select("bt_id", "cash", "dates", first.alias("first"), until.alias("until"))
+            .select("bt_id", "cash", F.explode(F.slice("dates", F.col("first"), F.greatest(F.col("until") - F.col("first"), F.lit(0)))).alias("date"))
+            .select("bt_id", "date", "cash", F.lit(0.0).alias("worth")))
+    return (cash.unionByName(holdings).groupBy("bt_id", "date").agg(F.max("cash").alias("cash"), F.sum("worth").alias("_worth"))
+            .select("bt_id", "date", "cash", (F.col("cash") + F.col("_worth")).alias("portfolio_value")))
 
 
 def buy_and_hold_trades(bench: DataFrame, univ: DataFrame, calendar: DataFrame, clean: DataFrame) -> DataFrame:

@@ -65,3 +65,12 @@ def test_volume_surge_follows_the_close_on_unusual_days():
     bars = pd.DataFrame({"date": range(6), "close": [1, 1, 1, 2, 2, 1.0], "volume": [10, 10, 10, 50, 10, 60.0]})
     out = volume_surge_code(bars, {"lookback": 3, "order_size": 4.0})
     assert out.values.tolist() == [[3, "BUY", 4.0], [5, "SELL", 0.0]]
+
+
+def test_replayed_missing_values_are_stored_once(spark, sf0001, tmp_path):
+    runs, store = spark.read.parquet(f"{sf0001}/runs.parquet"), str(tmp_path / "store")
+    run, at = runs.first().run_id, dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(run, "loss", 1, float("nan"), at), (run, "loss", 2, None, at), (run, "loss", 3, 0.5, at)], SCHEMAS["metric_log"])
+    for _ in range(3):
+        experiments.append_metric_records(spark, store, rows, runs)
+    assert spark.read.parquet(store).count() == 3

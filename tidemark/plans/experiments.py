@@ -26,7 +26,8 @@ def append_metric_records(spark: SparkSession, store: str, delivery: DataFrame,
     fresh = E.with_experiment(E.resolve_metric_records(delivery), runs)
     if S.path_exists(spark, store):
         have = spark.read.schema(STORE_SCHEMA).parquet(store)
-        fresh = fresh.join(have, ["run_id", "key", "step", "logged_at", "value"], "left_anti")
+        same = [fresh[c] == have[c] for c in ("run_id", "key", "step", "logged_at")]
+        fresh = fresh.join(have, [*same, fresh["value"].eqNullSafe(have["value"])], "left_anti")    # missing values are null
     (fresh.select("run_id", "key", "step", "value", "logged_at", "experiment_id")
      .write.mode("append").partitionBy("experiment_id").parquet(store))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import learning as L
 from tidemark.operators import network as NET
+from tidemark.plans import learning
 
 
 def _brute_split(ids, fractions, rest, seed=42):
@@ -98,8 +99,8 @@ def test_network_beats_the_mean_on_held_out_rows(spark):
     y = 2.0 * x[:, 0] - x[:, 1] + 0.5 * np.maximum(x[:, 2], 0) + rng.normal(scale=0.3, size=n) + 5.0
     rows = [(i, x[i].tolist(), float(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "id bigint, features array<double>, target double")
-    train = NET.prepare_rows(df.filter("id < 900"), rows_per_partition=300)  # four partitions, averaged
-    val = NET.prepare_rows(df.filter("id >= 900"), rows_per_partition=300)
+    train = NET.prepare_rows(df.filter("id < 900"), workers=4)
+    val = NET.prepare_rows(df.filter("id >= 900"), workers=2)
     trial = NET.train(train, val, d, [(0.01, 0.5)], max_epochs=8, patience=3,
                       output_bias=float(y[:900].mean()))[0]
     assert not trial.failed and trial.best_params is not None
@@ -111,11 +112,42 @@ def test_overflowing_trial_is_marked_failed_and_others_go_on(spark):
     # targets near the float limit make the squared error overflow for a step that overshoots
     rows = [(i, [float(i % 7), 1.0], 1e150 if i % 2 else -1e150) for i in range(200)]
     df = spark.createDataFrame(rows, "id bigint, features array<double>, target double")
-    prepared = NET.prepare_rows(df, rows_per_partition=1000)
+    prepared = NET.prepare_rows(df, workers=1)
     trials = NET.train(prepared, prepared, 2, [(1.0, 0.9), (0.0, 0.0)], max_epochs=3)
     assert trials[0].failed and trials[0].best_params is None
     assert not trials[1].failed  # a still learning rate keeps the loss finite (about 1e300)
     rows = [(i, [float(i % 7), 1.0], float(i % 5)) for i in range(200)]
-    ok = NET.prepare_rows(spark.createDataFrame(rows, "id bigint, features array<double>, target double"), 1000)
+    ok = NET.prepare_rows(spark.createDataFrame(rows, "id bigint, features array<double>, target double"), workers=1)
     healthy = NET.train(ok, ok, 2, [(0.001, 0.0)], max_epochs=2)[0]
     assert not healthy.failed and len(healthy.history) == 2
+
+
+def test_worker_shuffles_in_windows_and_reads_every_row(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(NET, "WINDOW", 100)
+
+    def note(flat, d, x, y, keep):
+        seen.extend(y)
+        return 1.0, np.zeros_like(flat)
+
+    monkeypatch.setattr(NET, "loss_and_grad", note)
+    frames = [pd.DataFrame({"id": range(a, a + 30), "features": [[1.0]] * 30, "target": np.arange(a, a + 30.0)})
+              for a in range(0, 300, 30)]
+    state = np.zeros(2 * NET.param_count(1))
+    out = pd.concat(NET._train_partition([(0, 0.1, 0.5, state)], 1, 1, 42)(iter(frames)))
+    assert sorted(seen) == list(range(300)) and max(seen[:120]) < 120
+    assert out.set_index("position")["total"].loc[[-2, -1]].tolist() == [300.0, 300.0]
+
+
+def test_training_without_rows_fails_the_trial(spark):
+    none = NET.prepare_rows(spark.createDataFrame([], "id bigint, features array<double>, target double"), workers=2)
+    assert NET.train(none, none, 2, [(0.01, 0.5)], max_epochs=2)[0].failed
+
+
+@pytest.mark.parametrize("workers", [1, 4])
+def test_wine_network_beats_the_mean_whatever_the_workers(spark, data_root, workers):
+    source_dir = f"{data_root}/sf0.1"
+    history = learning.train_mlp_regressor(spark, source_dir, workers).toPandas()
+    deviation = (learning.prepared(spark, source_dir, "wine")[0].filter("split = 'val'")
+                 .agg(F.stddev_pop("target")).first()[0])
+    assert history["val_rmse"].min() < 0.8 * deviation

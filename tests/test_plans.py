@@ -76,3 +76,12 @@ def test_signal_fan_out_streams_the_bars(spark, sf001):
     join = next(lines[j] for j in range(part - 1, -1, -1) if "HashJoin" in lines[j])
     assert "Inner" in join and "BuildRight" in join, join
     assert any("Window [" in l for l in lines[:part]), "indicator windows sit above the ticker partitioning"
+
+
+def test_lookback_window_reads_only_its_years(spark, sf001):
+    window = market.lookback_window_bars(spark, sf001, "2023-06-01", 100)
+    plan = _plan(window)
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "year" in filters and "2023" in filters and "part" in filters
+    dates = [r[0] for r in window.select("date").distinct().collect()]
+    assert dates and min(dates).isoformat() >= "2023-02-21" and max(dates).isoformat() < "2023-06-01"

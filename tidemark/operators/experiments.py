@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidemark import session as S
 from tidemark.functions.numeric import nan_to_null
 
 DETECTOR_SCORE_KEYS = ["metrics/mAP50(B)", "metrics/precision(B)", "metrics/recall(B)"]
@@ -74,31 +75,46 @@ def early_stopping(records: DataFrame, key: str = "val_loss", patience: int = 3)
     first epoch that closes ``patience`` epochs without improvement.  The
     reported loss is that of epoch ``epochs_run - patience`` when more than
     ``patience + 1`` epochs ran, else of the last epoch.
+
+    A run may hold most rows of the log, so no task reads a run as a whole.  Rows
+    are sorted over all tasks and written with the number of their slice; each
+    slice is scanned by itself, and starts from the epoch count and the best
+    epoch of the run's slices before it.
     """
-    w = Window.partitionBy("run_id").orderBy("step")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    epochs = (records.filter(F.col("key") == key)
-              .select("run_id", "step", "value", F.row_number().over(w).alias("epoch"),
-                      F.min("value").over(before).alias("_prev_min")))
-    improves = F.col("value").isNotNull() & (F.col("_prev_min").isNull() | (F.col("value") < F.col("_prev_min")))
-    epochs = epochs.withColumn("_last_gain", F.coalesce(
-        F.max(F.when(improves, F.col("epoch"))).over(upto), F.lit(0)))
-    per_run = epochs.groupBy("run_id").agg(
-        F.min(F.when(F.col("epoch") - F.col("_last_gain") >= patience, F.col("epoch"))).alias("_stop"),
-        F.max("epoch").alias("_last"),
-        F.map_from_entries(F.collect_list(F.struct("epoch", "value"))).alias("_losses"),
-        F.collect_list(F.struct("value", "epoch")).alias("_pairs"),
-    )
-    run_len = F.coalesce(F.col("_stop"), F.col("_last"))
-    within = F.filter("_pairs", lambda p: p["value"].isNotNull() & (p["epoch"] <= run_len))
-    best = F.array_min(within)
-    report_epoch = F.when(run_len > patience + 1, run_len - patience).otherwise(run_len)
-    return per_run.select(
-        "run_id", run_len.cast("int").alias("epochs_run"),
-        best["epoch"].cast("int").alias("best_epoch"), best["value"].alias("best_loss"),
-        F.element_at(F.col("_losses"), report_epoch).alias("reported_loss"),
-    )
+    losses = (records.filter(F.col("key") == key)
+              .repartitionByRange("run_id", "step")
+              .select("run_id", "step", "value", F.spark_partition_id().alias("slice")))
+    losses = S.materialize(records.sparkSession, losses, "epoch-losses")
+
+    in_slice = Window.partitionBy("run_id", "slice").orderBy("step")
+    epochs = losses.withColumn("epoch", F.row_number().over(in_slice).cast("long"))
+    point = F.when(F.col("value").isNotNull(), F.struct("value", "epoch"))      # its minimum is the best, earliest epoch
+
+    run = Window.partitionBy("run_id")
+    before = run.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (epochs.groupBy("run_id", "slice").agg(F.count("*").alias("n"), F.min(point).alias("best"))
+              .withColumn("skipped", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .withColumn("best", F.when(F.col("best").isNotNull(), F.struct(
+                  F.col("best.value").alias("value"), (F.col("best.epoch") + F.col("skipped")).alias("epoch"))))
+              .select("run_id", "slice", "skipped", F.min("best").over(before).alias("best_before"),
+                      F.sum("n").over(run).alias("last")))
+
+    scanned = (epochs.join(slices, ["run_id", "slice"])
+               .withColumn("epoch", F.col("epoch") + F.col("skipped"))
+               .withColumn("best", F.least("best_before", F.min(point).over(in_slice))))
+    idle = F.col("epoch") - F.coalesce(F.col("best.epoch"), F.lit(0))
+    state = F.struct("epoch", "value", "best")
+    ends = scanned.groupBy("run_id").agg(
+        F.min(F.when(idle >= patience, state)).alias("stopped"),
+        F.max(F.when(F.col("epoch") == F.col("last"), state)).alias("ran_out"),
+        F.max(F.when(F.col("epoch") == F.col("last") - patience, F.col("value"))).alias("late_value"))
+    end = F.coalesce("stopped", "ran_out")
+    # a run stops exactly ``patience`` epochs after its best one
+    earlier = F.when(F.col("stopped").isNotNull(), F.col("stopped.best.value")).otherwise(F.col("late_value"))
+    return ends.select(
+        "run_id", end["epoch"].cast("int").alias("epochs_run"),
+        end["best"]["epoch"].cast("int").alias("best_epoch"), end["best"]["value"].alias("best_loss"),
+        F.when(end["epoch"] > patience + 1, earlier).otherwise(end["value"]).alias("reported_loss"))
 
 
 def best_trial(search: DataFrame, metric: str = "val_rmse") -> DataFrame:

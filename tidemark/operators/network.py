@@ -4,18 +4,18 @@ The network is inputs -> 64 -> 32 -> 1 with ReLU, inverted dropout after the
 first layer and a mean-squared-error loss, trained by mini-batch SGD with
 momentum.  MLlib has no neural regressor, so each epoch is one Spark job:
 
-1. every task takes the current parameters and momentum of every live trial
-   (a few hundred KB, shipped with the task), runs SGD over its own rows in a
-   seeded order, and emits its new parameters in fixed-size chunks, weighted
-   by its row count;
-2. a grouped aggregation sums the chunks per (trial, chunk) -- each group is
-   bounded by the number of partitions times the chunk length -- and the
-   averaged parameters come back to the driver (model-sized, not data-sized).
-
-This is model averaging (McMahan et al. 2017).  With one partition it is
-exactly serial SGD whose momentum carries over between epochs; partitions
-are sized by ``rows_per_partition`` so small tables train serially and large
-ones spread over the cluster.  Many trials share every pass over the data.
+1. the rows are dealt over a stated number of workers, one partition each.  A
+   worker takes the current parameters and momentum of every live trial (a few
+   hundred KB, shipped with the task), runs SGD over its own rows and emits its
+   new parameters, weighted by its row count;
+2. a grouped sum adds them up by trial and position, and the averaged
+   parameters come back to the driver (model-sized, not data-sized).
+
+This is model averaging (McMahan et al. 2017), the same at every table size:
+only ``workers`` decides how the work is split, and ``workers=1`` is serial SGD
+whose momentum carries over between epochs.  A worker reads its rows as a
+stream and shuffles them within windows of ``WINDOW`` rows, so its memory does
+not grow with the table.  Many trials share every pass over the data.
 """
 
 from __future__ import annotations
@@ -32,14 +32,13 @@ from pyspark.sql import types as T
 HIDDEN = (64, 32)
 DROPOUT = 0.2
 BATCH = 64
-CHUNK = 512
+WINDOW = 65_536
 
+#: Positions -2 and -1 hold a worker's row count and summed loss, those from 0 its weighted state.
 _TRAIN_OUT = T.StructType([
     T.StructField("trial_id", T.IntegerType()),
-    T.StructField("chunk", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("loss_sum", T.DoubleType()),
-    T.StructField("w", T.ArrayType(T.DoubleType())),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("total", T.DoubleType()),
 ])
 
 _EVAL_OUT = T.StructType([
@@ -139,46 +138,55 @@ class Trial:
     failed: bool = False
 
 
-def _partition_seed(seed: int, epoch: int, trial_id: int, first_id: int) -> int:
-    return (seed * 1_000_003 + epoch * 10_007 + trial_id * 101 + int(first_id)) % (2**32)
+def _windows(batches):
+    """Features and targets of consecutive rows, ``WINDOW`` or a little more at a time."""
+    held, rows = [], 0
+    for frame in batches:
+        held.append(frame)
+        rows += len(frame)
+        if rows >= WINDOW:
+            yield pd.concat(held, ignore_index=True)
+            held, rows = [], 0
+    if rows:
+        yield pd.concat(held, ignore_index=True)
 
 
 def _train_partition(trials: list[tuple[int, float, float, np.ndarray]], d: int, epoch: int, seed: int):
     """Build the mapInPandas function of one epoch for the given live trials."""
+    size = param_count(d)
 
     def run(batches):
-        frame = pd.concat(list(batches), ignore_index=True)
-        if frame.empty:
+        states = {t: [state[:size].copy(), state[size:].copy(), 0.0] for t, _, _, state in trials}
+        rngs, n = {}, 0
+        for frame in _windows(batches):
+            x_all = np.stack(frame["features"].to_numpy()).astype(np.float64)
+            y_all = frame["target"].to_numpy(dtype=np.float64)
+            n += len(y_all)
+            for trial_id, lr, mom, _ in trials:
+                if trial_id not in rngs:      # the worker's first row tells its random numbers from other workers'
+                    rngs[trial_id] = np.random.default_rng([seed, epoch, trial_id, int(frame["id"].iloc[0]) % 2**63])
+                rng = rngs[trial_id]
+                flat, vel, loss_sum = states[trial_id]
+                order = rng.permutation(len(y_all))
+                with np.errstate(all="ignore"):
+                    for start in range(0, len(order), BATCH):
+                        idx = order[start:start + BATCH]
+                        keep = (rng.random((len(idx), HIDDEN[0])) >= DROPOUT).astype(np.float64)
+                        loss, grad = loss_and_grad(flat, d, x_all[idx], y_all[idx], keep)
+                        loss_sum += loss * len(idx)
+                        vel = mom * vel + grad
+                        flat = flat - lr * vel
+                states[trial_id] = [flat, vel, loss_sum]
+        if not n:
             return
-        frame = frame.sort_values("id", kind="stable")
-        x_all = np.stack(frame["features"].to_numpy()).astype(np.float64)
-        y_all = frame["target"].to_numpy(dtype=np.float64)
-        first_id = int(frame["id"].iloc[0])
-        n = len(y_all)
-        out = []
-        for trial_id, lr, mom, state in trials:
-            rng = np.random.default_rng(_partition_seed(seed, epoch, trial_id, first_id))
-            size = param_count(d)
-            flat, vel = state[:size].copy(), state[size:].copy()
-            order = rng.permutation(n)
-            loss_sum = 0.0
-            with np.errstate(all="ignore"):
-                for start in range(0, n, BATCH):
-                    idx = order[start:start + BATCH]
-                    keep = (rng.random((len(idx), HIDDEN[0])) >= DROPOUT).astype(np.float64)
-                    loss, grad = loss_and_grad(flat, d, x_all[idx], y_all[idx], keep)
-                    loss_sum += loss * len(idx)
-                    vel = mom * vel + grad
-                    flat = flat - lr * vel
+        for trial_id, (flat, vel, loss_sum) in states.items():
             merged = np.concatenate([flat, vel]) * n
             if not (np.isfinite(merged).all() and np.isfinite(loss_sum)):
                 # Arrow turns NaN into null, so a diverged state is flagged by an infinite loss
                 loss_sum = math.inf
                 merged = np.zeros_like(merged)
-            for c in range(0, len(merged), CHUNK):
-                out.append((trial_id, c // CHUNK, n, loss_sum if c == 0 else 0.0,
-                            merged[c:c + CHUNK].tolist()))
-        yield pd.DataFrame(out, columns=["trial_id", "chunk", "n", "loss_sum", "w"])
+            yield pd.DataFrame({"trial_id": trial_id, "position": np.arange(-2, len(merged)),
+                                "total": np.concatenate([[n, loss_sum], merged])})
 
     return run
 
@@ -201,40 +209,27 @@ def _eval_partition(trials: list[tuple[int, np.ndarray]], d: int):
     return run
 
 
-def _average(spark_rows: DataFrame) -> dict[int, tuple[int, float, np.ndarray]]:
-    """Row-weighted average of chunked per-partition states, per trial."""
-    zero = F.array_repeat(F.lit(0.0), CHUNK)
-    summed = (spark_rows.groupBy("trial_id", "chunk")
-              .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"),
-                   F.aggregate(F.collect_list("w"), zero,
-                               lambda acc, w: F.zip_with(acc, w, lambda a, b: a + F.coalesce(b, F.lit(0.0))))
-                   .alias("w")))
-    acc: dict[int, dict] = {}
-    for r in summed.collect():
-        t = acc.setdefault(r["trial_id"], {"n": 0, "loss": 0.0, "chunks": {}})
-        t["chunks"][r["chunk"]] = np.asarray(r["w"], dtype=np.float64)
-        if r["chunk"] == 0:
-            t["n"] = r["n"]
-            t["loss"] = math.nan if r["loss_sum"] is None else r["loss_sum"]
+def _average(states: DataFrame) -> dict[int, tuple[float, np.ndarray]]:
+    """Mean loss and row-weighted average state of every trial over all workers."""
+    summed = (states.groupBy("trial_id", "position").agg(F.sum("total").alias("total"))
+              .toArrow().to_pandas().sort_values(["trial_id", "position"]))
     out = {}
-    for trial_id, t in acc.items():
-        flat = np.concatenate([t["chunks"][k] for k in sorted(t["chunks"])])
-        out[trial_id] = (t["n"], t["loss"], flat)
+    for trial_id, part in summed.groupby("trial_id"):
+        n, loss_sum, *state = part["total"].to_numpy()
+        out[int(trial_id)] = (float(loss_sum / n), np.asarray(state) / n)
     return out
 
 
-def prepare_rows(rows: DataFrame, rows_per_partition: int) -> DataFrame:
-    """Fix the partitioning of (id, features, target) rows and cut their lineage.
+def prepare_rows(rows: DataFrame, workers: int) -> DataFrame:
+    """Deal (id, features, target) rows over ``workers`` partitions and cut their lineage.
 
-    The number of partitions follows the row count, rows go to partitions by
-    a hash of their id, and the result is checkpointed to the shared folder,
+    Rows go to workers by a hash of their id and lie there in an order that has
+    nothing to do with it.  The result is checkpointed to the shared folder,
     since every epoch reads it again.
     """
-    n = rows.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
     return (rows.select("id", "features", "target")
-            .repartition(parts, "id")
-            .sortWithinPartitions("id")
+            .repartition(workers, "id")
+            .sortWithinPartitions(F.xxhash64("id"), "id")
             .checkpoint())
 
 
@@ -259,10 +254,9 @@ def train(train_rows: DataFrame, val_rows: DataFrame, d: int, settings: list[tup
         packed = [(t.trial_id, t.learning_rate, t.momentum, np.concatenate([t.params, t.velocity])) for t in live]
         averaged = _average(train_rows.mapInPandas(_train_partition(packed, d, epoch, seed), _TRAIN_OUT))
         for t in live:
-            n, loss_sum, state = averaged[t.trial_id]
-            state = state[:2 * size] / max(n, 1)  # the last chunk is zero-padded
+            loss, state = averaged.get(t.trial_id, (math.nan, np.full(2 * size, math.nan)))      # no rows at all
             t.params, t.velocity = state[:size], state[size:]
-            t.history.append({"epoch": epoch, "train_loss": loss_sum / max(n, 1)})
+            t.history.append({"epoch": epoch, "train_loss": loss})
         evals = {r["trial_id"]: r for r in
                  val_rows.mapInPandas(_eval_partition([(t.trial_id, t.params) for t in live], d), _EVAL_OUT)
                  .groupBy("trial_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).collect()}

@@ -32,7 +32,7 @@ DATASETS = {
     "toy": ("toy_samples", "row_id", TOY_FEATURES, "label", [("test", 0.2)], "train"),
     "wine": ("wine_samples", "sample_id", WINE_FEATURES, "quality", [("test", 0.25), ("val", 0.2)], "train"),
 }
-ROWS_PER_PARTITION = 65_536
+WORKERS = 2     # that share an epoch of network training; more suit a table of many millions of rows
 MLP_LEARNING_RATE, MLP_MOMENTUM, MLP_EPOCHS = 0.01, 0.5, 10
 SWEEP_TRIALS, SWEEP_EPOCHS = 15, 15
 PATIENCE = 3
@@ -238,10 +238,11 @@ _MODEL_SCHEMA = T.StructType([
 ])
 
 
-def _wine_training(spark: SparkSession, source_dir: str, settings: list[tuple[float, float]], epochs: int):
+def _wine_training(spark: SparkSession, source_dir: str, settings: list[tuple[float, float]], epochs: int,
+                   workers: int):
     rows, _ = prepared(spark, source_dir, "wine")
-    train_rows = NET.prepare_rows(rows.filter(F.col("split") == "train"), ROWS_PER_PARTITION)
-    val_rows = NET.prepare_rows(rows.filter(F.col("split") == "val"), ROWS_PER_PARTITION)
+    train_rows = NET.prepare_rows(rows.filter(F.col("split") == "train"), workers)
+    val_rows = NET.prepare_rows(rows.filter(F.col("split") == "val"), workers)
     bias = train_rows.agg(F.avg("target")).first()[0] or 0.0
     return NET.train(train_rows, val_rows, len(WINE_FEATURES), settings, epochs, PATIENCE, SEED, bias)
 
@@ -258,12 +259,12 @@ def _history_metrics(rid: str, trial: NET.Trial) -> list[dict]:
             for h in trial.history for k in ("train_loss", "val_loss", "train_rmse", "val_rmse")]
 
 
-def train_mlp_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_mlp_regressor(spark: SparkSession, source_dir: str, workers: int = WORKERS) -> DataFrame:
     """Per-epoch history of the wine network at learning rate 0.01 and momentum 0.5."""
-    folder = _model_dir(spark, source_dir, "wine_network")
+    folder = _model_dir(spark, source_dir, f"wine_network_{workers}")
     history_path = folder + "/history"
     if not S.path_exists(spark, folder + "/scaler/_SUCCESS"):
-        trial = _wine_training(spark, source_dir, [(MLP_LEARNING_RATE, MLP_MOMENTUM)], MLP_EPOCHS)[0]
+        trial = _wine_training(spark, source_dir, [(MLP_LEARNING_RATE, MLP_MOMENTUM)], MLP_EPOCHS, workers)[0]
         if trial.best_params is None:
             raise RuntimeError("wine network diverged in its first epoch")
         hist = [(h["epoch"], h["train_loss"], h["val_loss"], h["train_rmse"], h["val_rmse"]) for h in trial.history]
@@ -296,12 +297,12 @@ def sweep_settings(trials: int = SWEEP_TRIALS, seed: int = SEED) -> list[tuple[f
     return [(float(a), float(b)) for a, b in zip(lrs, moms)]
 
 
-def hyperparameter_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+def hyperparameter_sweep(spark: SparkSession, source_dir: str, workers: int = WORKERS) -> DataFrame:
     """15 trials trained together; one row per trial, the lowest validation RMSE wins."""
-    folder = _model_dir(spark, source_dir, "wine_sweep")
+    folder = _model_dir(spark, source_dir, f"wine_sweep_{workers}")
     trials_path = folder + "/trials"
     if not S.path_exists(spark, folder + "/scaler/_SUCCESS"):
-        trials = _wine_training(spark, source_dir, sweep_settings(), SWEEP_EPOCHS)
+        trials = _wine_training(spark, source_dir, sweep_settings(), SWEEP_EPOCHS, workers)
         ok = [t for t in trials if not t.failed and t.best_params is not None]
         if not ok:
             raise RuntimeError("every sweep trial failed")
@@ -326,11 +327,11 @@ def hyperparameter_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(_TRIAL_SCHEMA).parquet(trials_path)
 
 
-def load_network(spark: SparkSession, source_dir: str) -> tuple[dict, DataFrame]:
+def load_network(spark: SparkSession, source_dir: str, workers: int = WORKERS) -> tuple[dict, DataFrame]:
     """The sweep's winning network (parameters on the driver, model-sized) and its scaler."""
-    folder = _model_dir(spark, source_dir, "wine_sweep")
+    folder = _model_dir(spark, source_dir, f"wine_sweep_{workers}")
     if not S.path_exists(spark, folder + "/scaler/_SUCCESS"):
-        hyperparameter_sweep(spark, source_dir)
+        hyperparameter_sweep(spark, source_dir, workers)
     model = spark.read.schema(_MODEL_SCHEMA).parquet(folder + "/model").first().asDict()
     return model, spark.read.parquet(folder + "/scaler")
 

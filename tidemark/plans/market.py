@@ -9,6 +9,8 @@ re-deduplicating raw rows.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -30,7 +32,7 @@ from tidemark.sources.tables import read_table, table_path
 
 _CLASSIFIED_SCHEMA = (
     "raw_ticker string, date date, open double, high double, low double, close double, "
-    "volume double, feed string, loaded_at timestamp, ticker string, reason string")
+    "volume double, feed string, loaded_at timestamp, ticker string, reason string, year int")
 
 
 def _bars_tag(source_dir: str) -> str:
@@ -40,8 +42,8 @@ def _bars_tag(source_dir: str) -> str:
 def publish_bars(spark: SparkSession, source_dir: str) -> str:
     """Classify raw bars once and publish clean rows and rejects together.
 
-    One pass writes both outputs, partitioned by ``part`` (clean, rejected); the folder is
-    renamed into place only when complete.
+    One pass writes both outputs, partitioned by ``part`` (clean, rejected) and by the bar's
+    year; the folder is renamed into place only when complete.
     """
     tag = _bars_tag(source_dir)
     final = S.table_dir(spark, "bars_classified", tag)
@@ -49,12 +51,17 @@ def publish_bars(spark: SparkSession, source_dir: str) -> str:
         return final
     classified = BARS.classify_bars(read_table(spark, source_dir, "bars"))
     out = classified.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("rejected"))
-    return S.publish_once(spark, out, "bars_classified", tag, partition_by=["part"])
+    return S.publish_once(spark, out.withColumn("year", F.year("date")), "bars_classified", tag,
+                          partition_by=["part", "year"])
+
+
+def _classified(spark: SparkSession, source_dir: str, part: str) -> DataFrame:
+    rows = spark.read.schema(_CLASSIFIED_SCHEMA + ", part string").parquet(publish_bars(spark, source_dir))
+    return rows.filter(F.col("part") == part)
 
 
 def clean_bars(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = publish_bars(spark, source_dir)
-    return spark.read.schema(_CLASSIFIED_SCHEMA).parquet(path + "/part=clean").select(*BARS.CLEAN_COLUMNS)
+    return _classified(spark, source_dir, "clean").select(*BARS.CLEAN_COLUMNS)
 
 
 def ingest_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,8 +71,7 @@ def ingest_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_bar_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row that is not a clean bar, with the first reason that applies."""
-    path = publish_bars(spark, source_dir)
-    return spark.read.schema(_CLASSIFIED_SCHEMA).parquet(path + "/part=rejected").select(*BARS.REJECT_COLUMNS)
+    return _classified(spark, source_dir, "rejected").select(*BARS.REJECT_COLUMNS)
 
 
 def upsert_price_bars(spark: SparkSession, source_dir: str,
@@ -87,8 +93,12 @@ def export_prices_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return PRICES.write_prices_csv(spark, clean_bars(spark, source_dir), out)
 
 
-def lookback_window_bars(spark: SparkSession, source_dir: str, end_date: str = "2025-01-01") -> DataFrame:
-    return BARS.lookback_window(clean_bars(spark, source_dir), end_date)
+def lookback_window_bars(spark: SparkSession, source_dir: str, end_date: str = "2025-01-01",
+                         days: int = 1825) -> DataFrame:
+    """Clean bars of the ``days`` days before ``end_date``; only the years that these touch are read."""
+    end = date.fromisoformat(end_date)
+    years = F.col("year").between((end - timedelta(days)).year, (end - timedelta(1)).year)
+    return BARS.lookback_window(_classified(spark, source_dir, "clean").filter(years), end_date, days)
 
 
 def technical_indicators(spark: SparkSession, source_dir: str) -> DataFrame:

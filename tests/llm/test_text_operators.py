@@ -82,6 +82,10 @@ def test_shards_hold_the_tokenizers_ids(spark, odd_rows, tmp_path):
         want.append((r.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert got == want
+    store = token_shards.TokenStore(str(tmp_path / "ids"))
+    for key in {r.doc_id for r in odd_rows.collect()} - {None}:
+        assert [zlib.crc32(ids.astype("<u4").tobytes()) for ids in store.ids(key)] == [crc for i, _, _, crc in want if i == key]
+    assert store.ids(987_654_321) == store.ids(-5) == store.ids(token_shards.NO_KEY) == []
 
 
 def test_perfect_index_is_minimal_and_knows_its_keys():

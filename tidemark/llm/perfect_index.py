@@ -2,8 +2,9 @@
 
 Keys hash into a bit array of about their number; those that land alone set
 their bit, the others go on to the next, smaller array. The rank of a key's bit
-among all bits is its slot, so n keys fill slots 0 to n - 1 with about 3 bits a
-key. Keys that were never added hit arbitrary slots; a fingerprint kept there
+among all bits is its slot, so n keys fill slots 0 to n - 1. The bits lie in
+words of 64 with the rank at which each word begins, about 6 bits a key in all,
+so a lookup reads one word a level however many keys there are. Keys that were never added hit arbitrary slots; a fingerprint kept there
 tells them apart.
 """
 
@@ -30,7 +31,8 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 @dataclass
 class PerfectIndex:
     sizes: np.ndarray   # bits of each level
-    bits: np.ndarray    # all levels' bits, packed
+    words: np.ndarray   # all levels' bits, lowest first, in words of 64
+    ranks: np.ndarray   # set bits before each word
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectIndex:
@@ -42,17 +44,21 @@ class PerfectIndex:
             alone = np.bincount(at, minlength=sizes[-1]) == 1
             levels.append(alone)
             keys = keys[~alone[at]]
-        return cls(np.array(sizes, np.int64), np.packbits(np.concatenate([*levels, np.zeros(0, bool)])))
+        flags = np.concatenate([*levels, np.zeros(-sum(sizes) % 64, bool)])
+        words = np.packbits(flags, bitorder="little").view("<u8")
+        counts = np.bitwise_count(words).astype(np.int64)
+        return cls(np.array(sizes, np.int64), words, np.cumsum(counts) - counts)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Slot of each key, -1 where no level has its bit."""
-        flags = np.unpackbits(self.bits, count=int(self.sizes.sum())).view(bool)
-        rank = np.cumsum(flags) - 1
         out = np.full(len(keys), -1, np.int64)
         todo, base = np.arange(len(keys)), 0
         for level, size in enumerate(self.sizes.tolist()):
+            if not len(todo):
+                break
             at = base + _places(keys[todo], level, size)
-            hit = flags[at]
-            out[todo[hit]] = rank[at[hit]]
+            word, bit = self.words[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+            hit = (word & bit) != 0
+            out[todo[hit]] = (self.ranks[at >> 6] + np.bitwise_count(word & (bit - np.uint64(1))))[hit]
             todo, base = todo[~hit], base + size
         return out

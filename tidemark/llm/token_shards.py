@@ -4,7 +4,8 @@
 keys, ``<shard>.ids`` (token ids, nothing else, as little-endian unsigned
 integers of 2 or 4 bytes) and ``<shard>.npz`` (a minimal perfect hash of the
 keys with a fingerprint and the row range of each, and where each row's ids
-begin). Finding a document reads one index and one slice of ids.
+begin). ``keys.npz`` holds the last key of each shard. :class:`TokenStore` finds
+a document by its key: it reads one index, once, and one slice of ids.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import io
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,19 +143,20 @@ def _write(folder: str, sent, end_id: int, kind: str):
         index = PerfectIndex.build(distinct.view(np.uint64))
         order = np.argsort(index.slots(distinct.view(np.uint64)))
         held = io.BytesIO()
-        np.savez(held, sizes=index.sizes, bits=index.bits, prints=fingerprints(distinct.view(np.uint64))[order],
+        np.savez(held, sizes=index.sizes, words=index.words, ranks=index.ranks, prints=fingerprints(distinct.view(np.uint64))[order],
                  first=first[order], times=times[order], begin=np.concatenate([[0], np.cumsum(counts)]), rows=rows)
         with store.open_output_stream(f"{root}/{shard:06d}.npz") as file:
             file.write(held.getvalue())
-        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([len(rows)], pa.int64()), pa.array([counts.sum()], pa.int64())],
-                                         names=["shard", "n_rows", "n_ids"])
+        last = rows[-1:].tolist() or [None]
+        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([n], pa.int64()) for n in (len(rows), counts.sum(), *last))],
+                                         names=["shard", "n_rows", "n_ids", "last_key"])
     return run
 
 
 def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, n_shards: int | None = None) -> DataFrame:
     """Write the ids of ``documents(doc_id, text, ...)`` to ``folder`` in ascending ``doc_id`` order.
 
-    Returns ``shard, n_rows, n_ids`` of each shard once all are written. Every
+    Returns ``shard, n_rows, n_ids, last_key`` of each shard once all are written. Every
     document ends with ``end_id``; null texts are empty. Rows that repeat a key
     lie side by side, ordered by text; rows without a key come first. A task that
     runs again writes the same files again. ``folder`` is a URI or an absolute
@@ -173,7 +176,14 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
     n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("doc_id"), "text")
     ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    return materialize(spark, ordered.mapInArrow(_write(folder, sent, end_id, kind), "shard int, n_rows long, n_ids long"), "token-shards")
+    shards = materialize(spark, ordered.mapInArrow(_write(folder, sent, end_id, kind), "shard int, n_rows long, n_ids long, last_key long"),
+                         "token-shards")
+    filled = shards.where("n_rows > 0").select("shard", "last_key").orderBy("shard").toArrow()       # one row a shard
+    held = io.BytesIO()
+    np.savez(held, shard=filled["shard"].to_numpy(), last=filled["last_key"].to_numpy())
+    with store.open_output_stream(f"{root}/keys.npz") as file:
+        file.write(held.getvalue())
+    return shards
 
 
 class Shard:
@@ -186,7 +196,7 @@ class Shard:
             self.kind = np.dtype(file.read().decode())
         with self.store.open_input_stream(f"{root}/{shard:06d}.npz") as file:
             held = np.load(io.BytesIO(file.read()))
-        self.index = PerfectIndex(held["sizes"], held["bits"])
+        self.index = PerfectIndex(held["sizes"], held["words"], held["ranks"])
         self.prints, self.first, self.times, self.begin, self.rows = (held[k] for k in ("prints", "first", "times", "begin", "rows"))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +215,26 @@ class Shard:
                 yield np.frombuffer(file.read(size * self.kind.itemsize), self.kind)
 
 
+class TokenStore:
+    """Token ids of documents by key, over all shards of a folder."""
+
+    def __init__(self, folder: str, open_shards: int = 16) -> None:
+        store, root = _open(folder)
+        with store.open_input_stream(f"{root}/keys.npz") as file:
+            held = np.load(io.BytesIO(file.read()))
+        self.shards, self.last = held["shard"], held["last"]
+        self._shard = lru_cache(open_shards)(lambda shard: Shard(folder, shard))
+
+    def ids(self, key: int) -> list[np.ndarray]:
+        """Ids of each row stored under ``key``; none if it isn't there."""
+        at = int(np.searchsorted(self.last, key))
+        if at == len(self.last) or key == NO_KEY:
+            return []
+        shard = self._shard(int(self.shards[at]))
+        (first,), (times,) = shard.find(np.array([key], np.int64))
+        return list(shard.ids(int(first), int(first + times))) if times else []
+
+
 def _digests(folder: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,8 @@ _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements around a block that its path takes up, so that thousands of unclosed ones cost little.
+_NEAR = 100
 #: Elements whose content is never text of the page.
 _SILENT_TAGS = frozenset("script style head title noscript template svg iframe object".split())
 _RAW_TAGS = frozenset("script style title textarea iframe noscript".split())
@@ -37,7 +40,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]   # tags from the root, each followed by the words of its class, id and role
+    path: tuple[str, ...]   # tags around it, outermost first, each followed by the words of its class, id and role
 
 
 @lru_cache(100_000)
@@ -50,6 +53,7 @@ def page_blocks(page: str) -> list[Block]:
     """Texts between block-level tags with references decoded and white space folded; empty ones are left out."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()        # tags on the stack
     held: list[str] = []
     silent = linked = size = within_link = 0
 
@@ -58,7 +62,7 @@ def page_blocks(page: str) -> list[Block]:
         text = "".join(held)
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            path = tuple(w for tag, step in stack if tag in _BLOCK_TAGS for w in step)
+            path = tuple(w for tag, step in stack[-_NEAR:] if tag in _BLOCK_TAGS for w in step)
             blocks.append(Block(text, (*path, "linked") if 2 * linked > size else path))
         held.clear()
         linked = size = 0
@@ -76,13 +80,14 @@ def page_blocks(page: str) -> list[Block]:
             continue
         tag = tag.lower()
         if found["close"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is None:
+            if not opened[tag]:
                 continue
+            depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
             if any(t in _BLOCK_TAGS for t, _ in stack[depth:]):
                 flush()
             silent -= sum(t in _SILENT_TAGS for t, _ in stack[depth:])
             within_link -= sum(t == "a" for t, _ in stack[depth:])
+            opened.subtract(t for t, _ in stack[depth:])
             del stack[depth:]
             continue
         if tag in _BLOCK_TAGS:
@@ -90,14 +95,17 @@ def page_blocks(page: str) -> list[Block]:
             if gone := _end_open(stack, tag):
                 silent -= sum(t in _SILENT_TAGS for t in gone)
                 within_link -= gone.count("a")
+                opened.subtract(gone)
         elif tag == "br":
             held.append(" ")
         if tag == "body":
             silent = 0
             stack = [s for s in stack if s[0] not in _SILENT_TAGS]
+            opened = Counter(t for t, _ in stack)
         if tag in _VOID_TAGS or (found["attrs"] or "").endswith("/") and tag not in _BLOCK_TAGS:
             continue
         stack.append((tag, _step(tag, found["attrs"])))
+        opened[tag] += 1
         silent += tag in _SILENT_TAGS
         within_link += tag == "a"
         if tag in _RAW_TAGS:

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from tidemark.llm import license_scan, main_text, nbest_pieces, ordinal_quality, perfect_index, section_tokens, text, token_shards
-from tidemark.llm.html_blocks import page_blocks
+from tidemark.llm.html_blocks import block_vectors, page_blocks
+from tests.llm.ordinary_pages import PAGES
 
 # made-up texts with odd spacing, scripts and symbols
 ODD = ["", " ", "a", " a  b ", "tab\tx\r\n\n", "é É ß", "word" * 300, "the cat the cat", "don't 12.5x ''s", "▁x▁ y", "🎉 ok\n", "x<|endoftext|>y"]
@@ -153,6 +154,22 @@ def test_labeller_is_right_on_layouts_it_never_saw():
     assert np.mean(np.concatenate([f == y for f, (_, y) in zip(found, pages)])) > 0.98
 
 
+def test_labeller_on_ordinary_pages():
+    """Most blocks of hand-written pages of many kinds are judged rightly; none of these pages is trained on."""
+    found = []
+    for page in PAGES.values():
+        blocks = page_blocks(page)
+        main = [b.text.startswith("@@") for b in blocks]
+        for b in blocks:
+            b.text = b.text.replace("@@", "")
+        found += list(main_text.label_pages([block_vectors(blocks)], main_text.train())[0] == main)
+    assert np.mean(found) >= 0.9
+
+
+def test_pages_with_thousands_of_unclosed_elements():
+    assert len(page_blocks("<div>a</x> " * 40_000)) == 40_000
+
+
 def test_grades_hold_on_unseen_ratings():
     rng = np.random.default_rng(5)
 

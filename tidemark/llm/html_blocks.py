@@ -12,8 +12,8 @@ from itertools import chain
 
 import numpy as np
 
-PATH_SIZE = 64
-WORD_SIZE = 32
+PATH_SIZE = 128
+WORD_SIZE = 128
 #: Length of a block's vector: hashed path, hashed words and the log of their number.
 VECTOR_SIZE = PATH_SIZE + WORD_SIZE + 1
 

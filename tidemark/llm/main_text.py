@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.html_blocks import VECTOR_SIZE, block_vectors, page_blocks
 from tidemark.llm.page_layouts import MAIN, labelled_page
 
-HIDDEN = 24
+HIDDEN = 32
 #: Generated pages that the labeller learns from.
-TRAINING_PAGES = 2_000
+TRAINING_PAGES = 4_000
+#: A block is main text down to log odds of ``-MARGIN``: losing text is worse than keeping a stray line.
+MARGIN = 1
 _BATCH = 256
 
 Weights = dict[str, np.ndarray]
@@ -114,10 +116,10 @@ def labelled_vectors(seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(1)
-def train(n_pages: int = TRAINING_PAGES, passes: int = 6, rate: float = 4e-3) -> Weights:
-    """Fit the labeller on generated pages by Adam; takes some seconds, once a process."""
+def train(n_pages: int = TRAINING_PAGES, passes: int = 9, rate: float = 6e-3) -> Weights:
+    """Fit the labeller on generated pages by Adam; takes about half a minute, once a process."""
     pages = sorted((p for p in map(labelled_vectors, range(n_pages)) if len(p[0])), key=lambda p: len(p[0]))
-    batches = [pages[i:i + 32] for i in range(0, len(pages), 32)]
+    batches = [pages[i:i + 64] for i in range(0, len(pages), 64)]
     w, rng, step = first_weights(), np.random.default_rng(2), 0
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for _ in range(passes):
@@ -147,7 +149,7 @@ def label_pages(pages: list[np.ndarray], w: Weights) -> list[np.ndarray]:
         x, mask = _padded([pages[i] for i in some])
         z, _ = _logits(x, mask, w)
         for k, i in enumerate(some):
-            out[i] = z[:len(pages[i]), k] > 0
+            out[i] = z[:len(pages[i]), k] > -MARGIN
     return out
 
 

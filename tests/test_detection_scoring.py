@@ -119,3 +119,12 @@ def test_hand_worked_average_precision(spark):
     ], SCHEMAS["detections"])
     row = V.mean_average_precision(dets, V.parsed_boxes(labels)).first()
     assert row.map50 == pytest.approx(5 / 6)
+
+
+def test_boxes_parsed_from_texts_are_not_broadcast(spark):
+    """A small label file can hold many boxes, so its size must not choose a broadcast."""
+    labels = spark.createDataFrame([("d/val/labels/a.txt", "0 0.5 0.5 0.2 0.2\n", None)], SCHEMAS["label_files"])
+    dets = spark.createDataFrame([(1, "r", "d/val/images/a.png", 0, 0.5, 0.5, 0.2, 0.2, 0.9)], SCHEMAS["detections"])
+    truth = V.truths(dets, V.parsed_boxes(labels))
+    assert truth.count() == 1
+    assert "SortMergeJoin" in truth._jdf.queryExecution().executedPlan().toString()

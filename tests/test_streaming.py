@@ -121,3 +121,18 @@ def test_metric_streams_equal_direct_rules(spark):
     for k, (n, avg, mx) in want.items():
         assert got[k][0] == n and got[k][2] == mx
         assert (got[k][1] is None and avg is None) or math.isclose(got[k][1], avg)
+
+
+def test_a_backlog_is_one_batch_with_one_file_for_each_day(spark):
+    """Made-up records of 20 days in 3 files; writing a file for each task and day would give many more."""
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [dict(run_id=f"r{i % 7}", key="loss", step=i, value=1.0, logged_at=t0 + dt.timedelta(hours=i)) for i in range(480)]
+    src, store = tempfile.mkdtemp(prefix="metrics-src-"), MetricStore(tempfile.mkdtemp(prefix="metrics-store-"))
+    for i in range(3):
+        _write(src, f"part-{i}.parquet", rows[i::3], METRIC_SCHEMA)
+    run_metric_stream(spark, src, store, "windows", max_files_per_trigger=None)
+    assert [n for n in os.listdir(store.rows) if n.startswith("batch_id=")] == ["batch_id=0"]
+    for table in (f"{store.rows}/batch_id=0", store.windows):
+        files = [f for _, _, names in os.walk(table) for f in names if f.endswith(".parquet")]
+        assert len(files) == 20
+    assert store.read_windows(spark).count() == 480

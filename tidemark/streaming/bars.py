@@ -67,7 +67,8 @@ class BarStore:
             valid = (tagged.filter(F.col("reason").isNull())
                      .select("raw_ticker", *BARS.CLEAN_COLUMNS)
                      .withColumn("month", F.trunc("date", "month")))
-            valid.write.mode("overwrite").partitionBy("month").parquet(f"{self.candidates}/batch_id={batch_id}")
+            # dealt by month, else every task would write a file for each month
+            valid.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{self.candidates}/batch_id={batch_id}")
             months = [r["month"] for r in valid.select("month").distinct().collect()]  # at most one per month
             tickers = valid.select("ticker").distinct()
             if months:
@@ -82,7 +83,7 @@ class BarStore:
         touched = cands.filter(F.col("month").isin(months))  # partition pruning on month
         merged = (BARS.winners_by_key(touched.select(*BARS.CLEAN_COLUMNS))
                   .withColumn("month", F.trunc("date", "month")))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self.clean))
 
     def _recompute_signals(self, spark: SparkSession, tickers: DataFrame, batch_id: int) -> None:
@@ -116,17 +117,18 @@ class BarStore:
 
 
 def run_bar_stream(spark: SparkSession, source: str, store: BarStore, with_signals: bool = False,
-                   max_files_per_trigger: int = 1, pattern: str = "*.parquet") -> None:
+                   max_files_per_trigger: int | None = 1, pattern: str = "*.parquet") -> None:
     """Process every file delivered at ``source`` so far, then stop.
 
     ``source`` is a folder of raw bar parquet files, of which those matching
-    ``pattern`` are read; each micro-batch takes up to ``max_files_per_trigger`` files.  The checkpoint
+    ``pattern`` are read; each micro-batch takes up to ``max_files_per_trigger`` files, or
+    with None all that wait, so that a backlog is merged once and not file by file.  The checkpoint
     records finished batches, so a rerun continues where the last one ended.
     """
-    stream = (spark.readStream.schema(SCHEMAS["bars"])
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", pattern)
-              .parquet(source))
+    reader = spark.readStream.schema(SCHEMAS["bars"]).option("pathGlobFilter", pattern)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: store.apply_batch(df.sparkSession, df, batch_id, with_signals))
              .option("checkpointLocation", store.checkpoint)
@@ -144,7 +146,7 @@ def stream_bar_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean bars kept current by the streaming ingest of the delivered bars."""
     store = _store_for(spark, source_dir, "bar_ingest")
     source, pattern = S.stream_location(spark, source_dir, "bars")
-    run_bar_stream(spark, source, store, pattern=pattern)
+    run_bar_stream(spark, source, store, max_files_per_trigger=None, pattern=pattern)
     return store.read_clean(spark)
 
 
@@ -152,5 +154,5 @@ def stream_crossover_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """20/30 crossover signals per ticker, kept current as bars stream in."""
     store = _store_for(spark, source_dir, "crossover")
     source, pattern = S.stream_location(spark, source_dir, "bars")
-    run_bar_stream(spark, source, store, with_signals=True, pattern=pattern)
+    run_bar_stream(spark, source, store, with_signals=True, max_files_per_trigger=None, pattern=pattern)
     return store.read_signals(spark)

@@ -48,7 +48,8 @@ class MetricStore:
     def apply_windows(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().withColumn("day", F.to_date("logged_at")).persist()
         try:
-            fresh.write.mode("overwrite").partitionBy("day").parquet(f"{self.rows}/batch_id={batch_id}")
+            # dealt by day, else every task would write a file for each day
+            fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.rows}/batch_id={batch_id}")
             days = [r["day"] for r in fresh.select("day").distinct().collect()]  # one row per day
         finally:
             fresh.unpersist()
@@ -62,7 +63,7 @@ class MetricStore:
         agg = (rows.groupBy("run_id", "key", F.date_trunc("hour", "logged_at").alias("window_start"), "day")
                .agg(F.count("*").alias("rows"), F.avg(clean_value).alias("avg_value"),
                     F.max("step").alias("max_step")))
-        (agg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (agg.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.windows))
 
     def read_windows(self, spark: SparkSession) -> DataFrame:
@@ -71,12 +72,15 @@ class MetricStore:
 
 
 def run_metric_stream(spark: SparkSession, source: str, store: MetricStore, view: str,
-                      max_files_per_trigger: int = 1, pattern: str = "*.parquet") -> None:
-    """Process every metric file matching ``pattern`` in folder ``source`` so far, then stop."""
-    stream = (spark.readStream.schema(SCHEMAS["metric_log"])
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", pattern)
-              .parquet(source))
+                      max_files_per_trigger: int | None = 1, pattern: str = "*.parquet") -> None:
+    """Process every metric file matching ``pattern`` in folder ``source`` so far, then stop.
+
+    Each micro-batch takes up to ``max_files_per_trigger`` files, or with None all that wait.
+    """
+    reader = spark.readStream.schema(SCHEMAS["metric_log"]).option("pathGlobFilter", pattern)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     if view == "latest":
         sink = lambda df, batch_id: store.apply_latest(df, batch_id)
     else:
@@ -95,12 +99,12 @@ def _store_for(spark: SparkSession, source_dir: str, name: str) -> MetricStore:
 def stream_latest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store_for(spark, source_dir, "latest_metrics")
     source, pattern = S.stream_location(spark, source_dir, "metric_log")
-    run_metric_stream(spark, source, store, "latest", pattern=pattern)
+    run_metric_stream(spark, source, store, "latest", None, pattern)
     return store.read_latest(spark)
 
 
 def stream_metric_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store_for(spark, source_dir, "metric_windows")
     source, pattern = S.stream_location(spark, source_dir, "metric_log")
-    run_metric_stream(spark, source, store, "windows", pattern=pattern)
+    run_metric_stream(spark, source, store, "windows", None, pattern)
     return store.read_windows(spark)

@@ -60,3 +60,8 @@ def test_the_plan_does_not_grow_with_the_window_lengths(spark, bars):
         return len(_signals(spark, bars, specs)._jdf.queryExecution().analyzed().toString().splitlines())
 
     assert plan([5]) == plan(range(5, 101))
+
+
+def test_a_strategy_frames_only_what_it_looks_at(spark, bars):
+    plan = _signals(spark, bars, [(1, 1, "momentum", None, None, 7, 0.05, 1.0)])._jdf.queryExecution().analyzed().toString()
+    assert "first(close" in plan and not any(f"{other}(" in plan for other in ("stddev_samp", "avg", "max", "min"))

@@ -65,3 +65,15 @@ def test_the_plan_does_not_grow_with_the_window_lengths(spark, bars):
 def test_a_strategy_frames_only_what_it_looks_at(spark, bars):
     plan = _signals(spark, bars, [(1, 1, "momentum", None, None, 7, 0.05, 1.0)])._jdf.queryExecution().analyzed().toString()
     assert "first(close" in plan and not any(f"{other}(" in plan for other in ("stddev_samp", "avg", "max", "min"))
+
+
+def test_window_pairs_share_the_means_of_their_lengths(spark, bars):
+    pairs = [(a, b) for a in (5, 10, 15) for b in (20, 40)]
+    got = _signals(spark, bars, [(i, 1, "ma_crossover", a, b, None, None, 1.0) for i, (a, b) in enumerate(pairs)])
+    for a, b in pairs:
+        _same(got.where(f"short_window = {a} and long_window = {b}").select("ticker", "date", "action"),
+              S.ticker_crossover_signals(bars, a, b).select("ticker", "date", "action"))
+    sets = spark.createDataFrame([("AAA", a, b) for a, b in pairs], "ticker string, short_window long, long_window long")
+    numbered = bars.withColumn("pos", F.row_number().over(IND.by_ticker()))
+    rows = S._with_means(numbered, sets).select("pos", F.size("means").alias("n")).collect()
+    assert len(rows) == 260 and {r.n for r in rows} == {5}

@@ -1,9 +1,13 @@
 """Hand-worked backtests: shared cash, the cap rule, ties, and buy-and-hold."""
 
 from market_cases import bars_frame, day, portfolio_frame, spec_frame
+from pyspark.sql import functions as F
 
+from tidemark.functions.symbols import normalize_symbol
 from tidemark.operators import backtest as B
 from tidemark.operators import bars as BARS
+from tidemark.operators import ledger as L
+from tidemark.operators import universe as U
 from tidemark.operators.ledger import settle_orders
 
 AAPL = [104, 105, 106, 107, 109, 111, 112, 114, 115, 116, 117, 119, 120, 122, 124]
@@ -73,3 +77,29 @@ def test_late_ticker_adds_nothing_before_its_first_bar(spark):
     assert trades[0].shares == 250
     values = {r.portfolio_value for r in bt.bench_curve.collect()}
     assert values == {10000.0}
+
+
+def test_tables_are_computed_only_where_they_are_used(spark):
+    bt = _run(spark, {"AAPL": AAPL, "MSFT": MSFT}, spec_frame(spark, "ma_crossover"))
+    assert bt.bench_curve.count() == 15
+    assert not {"signals", "ledger", "curve"} & vars(bt).keys(), "a benchmark settles no orders"
+    bt = _run(spark, {"AAPL": AAPL, "MSFT": MSFT}, spec_frame(spark, "ma_crossover", short_window=2, long_window=3))
+    assert bt.ledger.count() > 0
+    assert "asof" not in vars(bt.market), "a ledger needs no closes between the orders"
+
+
+def test_closes_and_orders_are_spread_at_full_width(spark):
+    bt = _run(spark, {"A": [10, 11, None, 13], "B": [None, 29, 28, 33]}, spec_frame(spark, "ma_crossover", short_window=1, long_window=2))
+    closes = U.asof_closes(bt.market.univ, bt.market.calendar, bt.market.clean)
+    got = {(r.ticker, r.date): (r.close, r.filled) for r in closes.collect()}
+    assert got == {("A", day(0)): (10.0, False), ("A", day(1)): (11.0, False), ("A", day(2)): (11.0, True), ("A", day(3)): (13.0, False),
+                   ("B", day(0)): (None, True), ("B", day(1)): (29.0, False), ("B", day(2)): (28.0, False), ("B", day(3)): (33.0, False)}
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert closes.rdd.getNumPartitions() == width
+    ledger = L.trade_ledger(bt.signals, bt.specs, bt.market.univ)
+    assert "RepartitionByExpression [bt_id" in (plan := ledger._jdf.queryExecution().analyzed().toString()) and f"], {width}" in plan
+
+
+def test_symbols_lose_every_kind_of_white_space_around_them(spark):
+    symbols = spark.createDataFrame([(" \t\n\x0b\f\rbrk.b \r\n",), ("a b",), (" \t",), (None,)], "s string")
+    assert [r[0] for r in symbols.select(normalize_symbol(F.col("s"))).collect()] == ["BRK-B", "A B", None, None]

@@ -128,3 +128,18 @@ def test_boxes_parsed_from_texts_are_not_broadcast(spark):
     truth = V.truths(dets, V.parsed_boxes(labels))
     assert truth.count() == 1
     assert "SortMergeJoin" in truth._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scores_share_one_matching_and_broadcast_no_predictions(spark):
+    """Made-up boxes; a prediction without confidence must not take a truth from the sure ones."""
+    labels = spark.createDataFrame([("d/val/labels/a.txt", "0 0.5 0.5 0.2 0.2\n0 0.2 0.2 0.1 0.1\n", None)], SCHEMAS["label_files"])
+    dets = spark.createDataFrame([(i, "r", "d/val/images/a.png", 0, x, x, 0.2, 0.2, c) for i, (x, c) in enumerate(
+        [(0.5, None), (0.5, 0.1), (0.5, 0.9), (0.5, 0.3), (0.8, float("nan"))])], SCHEMAS["detections"])
+    boxes = V.parsed_boxes(labels)
+    matches = V.written_matches(dets, boxes)
+    assert V.precision_recall(dets, boxes, matches=matches).collect() == V.precision_recall(dets, boxes).collect()
+    assert V.precision_recall(dets, boxes, matches=matches).first().recall == 0.5
+    hits = V.greedy_hits(matches[0], V.IOU_STEPS)
+    for scored in (V.best_truths(V.predictions(dets), matches[1]), V.average_precision(hits, V.truth_counts(matches[1])).select("ap")):
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert "det_id" in plan and plan.count("SortMergeJoin") >= 2

@@ -103,3 +103,14 @@ def test_closes_and_orders_are_spread_at_full_width(spark):
 def test_symbols_lose_every_kind_of_white_space_around_them(spark):
     symbols = spark.createDataFrame([(" \t\n\x0b\f\rbrk.b \r\n",), ("a b",), (" \t",), (None,)], "s string")
     assert [r[0] for r in symbols.select(normalize_symbol(F.col("s"))).collect()] == ["BRK-B", "A B", None, None]
+
+
+def test_benchmark_closes_meet_their_purchases_without_a_shuffle(spark):
+    """Made-up prices: one member is too dear to buy, so its part stays in cash."""
+    m = B.Market.build(bars_frame(spark, {"AAA": [10, 12], "BBB": [90_000, 90_000]}), portfolio_frame(spark, ["AAA", "BBB"]))
+    bt = B.run(m, spec_frame(spark, "momentum"))
+    cash = bt.specs.first().initial_cash
+    shares = cash / 2 // 10
+    assert [r.portfolio_value for r in bt.bench_curve.orderBy("date").collect()] == [cash, cash + 2 * shares]
+    plan = bt.bench_curve._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 3, "priced portfolios, their purchases and the closes are joined once each"

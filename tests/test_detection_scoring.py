@@ -143,3 +143,27 @@ def test_scores_share_one_matching_and_broadcast_no_predictions(spark):
     for scored in (V.best_truths(V.predictions(dets), matches[1]), V.average_precision(hits, V.truth_counts(matches[1])).select("ap")):
         plan = scored._jdf.queryExecution().executedPlan().toString()
         assert "det_id" in plan and plan.count("SortMergeJoin") >= 2
+
+
+def test_all_thresholds_are_scored_in_one_row_a_prediction(spark):
+    """Made-up boxes with rivals for one truth, equal, NaN and null confidences, and rows that come twice."""
+    labels = spark.createDataFrame([("d/val/labels/a.txt", "0 0.5 0.5 0.2 0.2\n0 0.2 0.2 0.1 0.1\n1 0.8 0.8 0.1 0.1\n", None)], SCHEMAS["label_files"])
+    rows = [(0.53, 0.9), (0.5, 0.8), (0.51, 0.8), (0.2, 0.3), (0.21, 0.3002), (0.5, None), (0.2, float("nan")), (0.9, 0.95)]
+    dets = spark.createDataFrame([(i, "r", "d/val/images/a.png", 0, x, 0.5 if x > 0.4 else 0.2, *([0.2, 0.2] if x > 0.4 else [0.1, 0.1]), c)
+                                  for i, (x, c) in enumerate(rows)] * 2, SCHEMAS["detections"])
+    matched, truth = V.written_matches(dets, V.parsed_boxes(labels))
+    hits = V.greedy_hits(matched, V.IOU_STEPS)
+    got = {r.det_id: (r.taken, r.hit) for r in hits.collect()}
+    assert len(got) == hits.count() == len(rows)
+    ious = {r.det_id: (r.best_line, r.best_iou, r.confidence) for r in matched.collect()}
+    # without a confidence a prediction comes first, with NaN last
+    order = sorted(ious, key=lambda i: (ious[i][2] is not None, ious[i][2] != ious[i][2], -(ious[i][2] or 0) if ious[i][2] == ious[i][2] else 0, i))
+    for step, t in enumerate(V.IOU_STEPS):
+        claimed = set()
+        for i in order:
+            line, iou, _ = ious[i]
+            hit = iou >= t and line not in claimed
+            claimed |= {line} if hit else set()
+            assert hit == (got[i][0] <= step < sum(got[i])), (i, t)
+    plan = V.average_precision(hits, V.truth_counts(truth))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan and "unboundedfollowing" not in plan.lower()

detection_map: score all IoU thresholds in one row per prediction

Symptom: detection_map shuffled far more than it read, since every prediction was sent around once for each of ten IoU thresholds.
Evidence: on ten times sf0.1 the two sorts of the repeated rows wrote 116 of 262 MB of shuffle, and a window frame that ends at the last row took 18 CPU seconds in two tasks.
Fix: a prediction is ranked once and carries the thresholds at which it is a hit; the precision envelope runs upwards, so each row is looked at once.
Effect: at 1 GB of input CPU 1178 -> 615 s, shuffle 3.27 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 646 -> 319 MB; at 6 GB of input CPU 4030 -> 1785 s, shuffle 22.04 -> 11.51 GB, spill 0.48 -> 0.00 GB, read 5.03 -> 2.32 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 772 -> 843 MB; with hot keys, at 1 GB of input CPU 1016 -> 677 s, shuffle 3.27 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.37 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 646 -> 319 MB.

@@ -206,18 +206,19 @@ def written_matches(detections: DataFrame, boxes: DataFrame) -> tuple[DataFrame,
 
 
 def greedy_hits(matched: DataFrame, thresholds: list[float]) -> DataFrame:
-    """(run_id, det_id, t, hit) for every prediction and IoU threshold t.
+    """Each prediction with ``hit``, the number of rising IoU thresholds at which it is a hit, and ``taken``.
 
     A prediction is a hit at t when its best IoU reaches t and it is the most
     confident (then lowest det_id) prediction that chose the same truth with
-    IoU >= t; every other prediction is a false positive.
+    IoU >= t; every other prediction is a false positive. So more confident rivals
+    take the truth at the lowest ``taken`` thresholds, and the hits follow these.
     """
-    ts = F.array(*[F.lit(float(t)) for t in thresholds])
-    per_t = matched.select("*", F.explode(ts).alias("t")).withColumn("enough", F.col("best_iou") >= F.col("t"))
-    rivals = (Window.partitionBy("run_id", "image_path", "class_id", "best_line", "t", "enough")
-              .orderBy(-F.col("confidence"), "det_id"))
-    return per_t.select("run_id", "det_id", "image_path", "class_id", "confidence", "t",
-                        (F.col("enough") & (F.row_number().over(rivals) == 1)).cast("int").alias("hit"))
+    rivals = (Window.partitionBy("run_id", "image_path", "class_id", "best_line")
+              .orderBy(-F.col("confidence"), "det_id").rowsBetween(Window.unboundedPreceding, -1))
+    reached = lambda iou: sum((F.coalesce(iou >= float(t), F.lit(False)).cast("int") for t in thresholds), F.lit(0))
+    return (matched.withColumn("_rival", F.max("best_iou").over(rivals)).withColumn("taken", reached(F.col("_rival")))
+            .select("run_id", "det_id", "image_path", "class_id", "confidence", "taken",
+                    F.greatest(reached(F.col("best_iou")) - F.col("taken"), F.lit(0)).alias("hit")))
 
 
 def truth_counts(truth: DataFrame) -> DataFrame:
@@ -279,7 +280,7 @@ def operating_points(detections: DataFrame, boxes: DataFrame, iou: float = 0.5)
 
 
 def average_precision(hits: DataFrame, truth_n: DataFrame) -> DataFrame:
-    """All-point interpolated AP per (run_id, class_id, t).
+    """All-point interpolated AP per (run_id, class_id, t), from :func:`greedy_hits` at ``IOU_STEPS``.
 
     Predictions of a run and class are ranked by (confidence desc, det_id)
     across all images.  The running hit count and the precision envelope
@@ -287,30 +288,32 @@ def average_precision(hits: DataFrame, truth_n: DataFrame) -> DataFrame:
     confidence buckets with windows, and across buckets from a small table of
     bucket totals, so a run with most of the predictions is still spread over
     many tasks.  The totals grow with the runs and are joined without a broadcast.
+
+    The ranks are the same at every threshold, so a prediction stays one row with a
+    column for each. Precision peaks at hits, so the envelope needs no other rows.
     """
-    g = ["run_id", "class_id", "t"]
-    rows = hits.withColumn("_cb", F.floor(F.col("confidence") * AP_BUCKETS).cast("long"))
-    order = [F.col("confidence").desc(), F.col("det_id")]
-    wb = Window.partitionBy(*g, "_cb").orderBy(*order)
-    local = (rows.withColumn("_k", F.row_number().over(wb))
-             .withColumn("_tp", F.sum("hit").over(wb.rowsBetween(Window.unboundedPreceding, 0))))
-    buckets = rows.groupBy(*g, "_cb").agg(F.count("*").alias("_n"), F.sum("hit").alias("_h"))
-    wg = Window.partitionBy(*g).orderBy(F.col("_cb").desc())
-    buckets = (buckets
-               .withColumn("_n0", F.coalesce(F.sum("_n").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_h0", F.coalesce(F.sum("_h").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    prec = local.join(buckets.select(*g, "_cb", "_n0", "_h0").hint("merge"), [*g, "_cb"]).withColumn(
-        "_prec", (F.col("_h0") + F.col("_tp")) / (F.col("_n0") + F.col("_k")))
-    prec = prec.withColumn("_suffix", F.max("_prec").over(wb.rowsBetween(0, Window.unboundedFollowing)))
-    bmax = prec.groupBy(*g, "_cb").agg(F.max("_prec").alias("_bmax"))
-    later = bmax.withColumn("_later", F.max("_bmax").over(wg.rowsBetween(1, Window.unboundedFollowing))).drop("_bmax")
-    env = (prec.join(later.hint("merge"), [*g, "_cb"])
-           .withColumn("_interp", F.greatest(F.col("_suffix"), F.coalesce(F.col("_later"), F.lit(0.0)))))
-    summed = env.groupBy(*g).agg(F.sum(F.when(F.col("hit") == 1, F.col("_interp")).otherwise(F.lit(0.0))).alias("_s"))
-    ts = F.array(*[F.lit(float(t)) for t in IOU_STEPS])
-    classes = truth_n.filter(F.col("n_truth") > 0).select("run_id", "class_id", "n_truth", F.explode(ts).alias("t"))
-    return (classes.join(summed, g, "left")
-            .select(*g, (F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("n_truth")).alias("ap")))
+    g, bucket = ["run_id", "class_id"], ["run_id", "class_id", "_cb"]
+    hit = {f"_{i}": (F.col("taken") <= i) & (F.col("taken") + F.col("hit") > i) for i in range(len(IOU_STEPS))}
+    rows = hits.select(*g, "det_id", "confidence", "taken", "hit", F.floor(F.col("confidence") * AP_BUCKETS).cast("long").alias("_cb"))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    falling = Window.partitionBy(*bucket).orderBy(F.desc("confidence"), "det_id").rowsBetween(*so_far)
+    # a frame that ends at the last row is summed anew for each row, so the envelope runs upwards
+    rising = Window.partitionBy(*bucket).orderBy("confidence", F.desc("det_id")).rowsBetween(*so_far)
+    higher = Window.partitionBy(*g).orderBy(F.desc("_cb")).rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*g).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = rows.groupBy(*bucket).agg(F.count("*").alias("_n"), *[F.count_if(h).alias(f"_h{t}") for t, h in hit.items()])
+    above = totals.select(*bucket, *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(c) for c in totals.columns[3:]])
+    rank = F.col("_n") + F.count("*").over(falling)
+    prec = rows.join(above.hint("merge"), bucket).select(
+        *bucket, "confidence", "det_id", *[F.when(h, (F.col(f"_h{t}") + F.count_if(h).over(falling)) / rank).alias(f"_p{t}") for t, h in hit.items()])
+    best = prec.groupBy(*bucket).agg(*[F.max(f"_p{t}").alias(f"_b{t}") for t in hit])
+    later = best.select(*bucket, *[F.max(f"_b{t}").over(lower).alias(f"_later{t}") for t in hit])
+    env = prec.select(*bucket, *[F.when(F.col(f"_p{t}").isNotNull(), F.max(f"_p{t}").over(rising)).alias(f"_e{t}") for t in hit])
+    interpolated = [F.when(F.col(f"_e{t}").isNotNull(), F.greatest(f"_e{t}", f"_later{t}")) for t in hit]
+    summed = env.join(later.hint("merge"), bucket).groupBy(*g).agg(*[F.sum(p).alias(f"_s{t}") for t, p in zip(hit, interpolated)])
+    ap = [F.struct(F.lit(float(step)).alias("t"), (F.coalesce(f"_s{t}", F.lit(0.0)) / F.col("n_truth")).alias("ap")) for t, step in zip(hit, IOU_STEPS)]
+    return truth_n.filter(F.col("n_truth") > 0).join(summed, g, "left").select(*g, F.inline(F.array(*ap)))
 
 
 def mean_average_precision(detections: DataFrame, boxes: DataFrame, matches: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
